@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursepulse.plans import engagement
+from coursepulse.plans import engagement, funnel, retention
 from coursepulse.sources.raw import read_raw
 from coursepulse.sources.staging import Tables, stage_all
 
@@ -44,3 +44,63 @@ def early_engagement_by_group(spark: SparkSession, source_dir: str) -> DataFrame
     return engagement.early_engagement_by_group(
         raw.student_registration, raw.student_info, raw.student_vle
     )
+
+
+# --- funnel -----------------------------------------------------------------
+
+def funnel_engaged(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.funnel_engaged(_tables(spark, source_dir))
+
+
+def funnel_first_assessment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.funnel_first_assessment(_tables(spark, source_dir))
+
+
+def funnel_midpoint(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.funnel_midpoint(_tables(spark, source_dir))
+
+
+def funnel_completed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.funnel_completed(_tables(spark, source_dir).registrations)
+
+
+def first_due_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.first_due_day(_tables(spark, source_dir).assessments)
+
+
+def completion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.completion_funnel(_tables(spark, source_dir))
+
+
+def completion_funnel_all_courses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel.completion_funnel_all_courses(_tables(spark, source_dir))
+
+
+# --- retention --------------------------------------------------------------
+
+def registration_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.registration_cohorts(_tables(spark, source_dir).registrations)
+
+
+def activity_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.activity_periods(_tables(spark, source_dir).vle_interactions)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.cohort_retention(_tables(spark, source_dir))
+
+
+def cohort_retention_by_course(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.cohort_retention_by_course(_tables(spark, source_dir))
+
+
+def retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.retention_curve(_tables(spark, source_dir))
+
+
+def cohort_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.cohort_share(_tables(spark, source_dir).registrations)
+
+
+def withdrawal_timing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.withdrawal_timing(_tables(spark, source_dir).registrations)
