@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursepulse.plans import engagement, funnel, retention
+from coursepulse.plans import engagement, funnel, retention, risk
 from coursepulse.sources.raw import read_raw
 from coursepulse.sources.staging import Tables, stage_all
 
@@ -104,3 +104,61 @@ def cohort_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def withdrawal_timing(spark: SparkSession, source_dir: str) -> DataFrame:
     return retention.withdrawal_timing(_tables(spark, source_dir).registrations)
+
+
+# --- risk -------------------------------------------------------------------
+
+def active_learners(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.active_learners(_tables(spark, source_dir).registrations)
+
+
+def recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.recency(_tables(spark, source_dir).vle_interactions)
+
+
+def frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.frequency(_tables(spark, source_dir).vle_interactions)
+
+
+def performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.performance(_tables(spark, source_dir))
+
+
+def risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.risk_scores(_tables(spark, source_dir))
+
+
+def risk_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.risk_bands(_tables(spark, source_dir))
+
+
+def at_risk_learners(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.at_risk_learners(_tables(spark, source_dir))
+
+
+def at_risk_learners_all_courses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.at_risk_learners_all_courses(_tables(spark, source_dir))
+
+
+def risk_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.risk_validation(_tables(spark, source_dir))
+
+
+def risk_validation_all_courses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.risk_validation_all_courses(_tables(spark, source_dir))
+
+
+def risk_gradient(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.risk_gradient(_tables(spark, source_dir))
+
+
+def risk_trajectory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.risk_trajectory(_tables(spark, source_dir))
+
+
+def band_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.band_transitions(_tables(spark, source_dir))
+
+
+def risk_score_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.risk_score_auc(_tables(spark, source_dir))

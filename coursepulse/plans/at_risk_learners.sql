@@ -1,0 +1,7 @@
+, cut AS (SELECT 150 AS as_of)
+-- include: _risk_scored
+SELECT id_student, CAST(days_inactive AS INTEGER) AS days_inactive,
+       CAST(recent AS BIGINT) AS active_days_last_28, base_t / 10.0 AS baseline_days_per_28,
+       score_t / 10.0 AS avg_score, CAST(risk_score AS INTEGER) AS risk_score, risk_band
+FROM banded WHERE code_module = 'DDD' AND code_presentation = '2013J'
+ORDER BY risk_score DESC, days_inactive DESC, id_student LIMIT 25

@@ -1,0 +1,12 @@
+, cut AS (SELECT 150 AS as_of)
+-- include: _risk_scored
+, ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY code_module, code_presentation
+                               ORDER BY risk_score DESC, days_inactive DESC, id_student) AS rk
+  FROM banded
+)
+SELECT code_module, code_presentation, CAST(rk AS INTEGER) AS rank, id_student,
+       CAST(days_inactive AS INTEGER) AS days_inactive,
+       CAST(recent AS BIGINT) AS active_days_last_28, base_t / 10.0 AS baseline_days_per_28,
+       score_t / 10.0 AS avg_score, CAST(risk_score AS INTEGER) AS risk_score, risk_band
+FROM ranked WHERE rk <= 25 ORDER BY code_module, code_presentation, rk

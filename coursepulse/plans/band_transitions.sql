@@ -1,0 +1,8 @@
+, cut AS (SELECT 90 AS as_of UNION ALL SELECT 150)
+-- include: _risk_scored
+SELECT e.code_module, e.code_presentation, e.risk_band AS from_band, l.risk_band AS to_band,
+       CAST(COUNT(*) AS BIGINT) AS learners
+FROM banded e JOIN banded l
+  ON l.id_student = e.id_student AND l.code_module = e.code_module
+ AND l.code_presentation = e.code_presentation AND e.as_of = 90 AND l.as_of = 150
+GROUP BY 1, 2, 3, 4 ORDER BY 1, 2, 3, 4

@@ -1,0 +1,5 @@
+, cut AS (SELECT 150 AS as_of)
+-- include: _risk_scored
+SELECT id_student, code_module, code_presentation, CAST(risk_score AS INTEGER) AS risk_score,
+       risk_band, validation_band
+FROM banded

@@ -1,0 +1,16 @@
+, cut AS (SELECT 150 AS as_of)
+-- include: _risk_scored
+, agg AS (
+  SELECT code_module, code_presentation, validation_band AS risk_band, COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE final_result IN ('Withdrawn', 'Fail')) AS bad
+  FROM banded GROUP BY 1, 2, 3
+), pct AS (
+  SELECT code_module, code_presentation, risk_band, ((2000 * bad + n) // (2 * n)) / 10.0 AS p FROM agg
+), steps AS (
+  SELECT code_module, code_presentation,
+         p > LAG(p) OVER (PARTITION BY code_module, code_presentation ORDER BY risk_band DESC) AS up
+  FROM pct
+)
+SELECT code_module, code_presentation, CAST(COUNT(*) AS BIGINT) AS bands,
+       bool_and(coalesce(up, true)) AS rises_with_band
+FROM steps GROUP BY 1, 2 ORDER BY 1, 2

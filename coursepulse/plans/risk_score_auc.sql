@@ -1,0 +1,20 @@
+, cut AS (SELECT 150 AS as_of)
+-- include: _risk_scored
+, runs AS (
+  SELECT code_module, code_presentation, COUNT(*) AS scored,
+         COUNT(*) FILTER (WHERE final_result IN ('Withdrawn', 'Fail')) AS b,
+         COUNT(*) FILTER (WHERE final_result IN ('Pass', 'Distinction')) AS g
+  FROM banded GROUP BY 1, 2
+), pairs AS (
+  SELECT x.code_module, x.code_presentation,
+         SUM(CASE WHEN x.risk_score > y.risk_score THEN 1.0 WHEN x.risk_score = y.risk_score THEN 0.5 ELSE 0 END) AS wins
+  FROM banded x JOIN banded y
+    ON x.code_module = y.code_module AND x.code_presentation = y.code_presentation
+  WHERE x.final_result IN ('Withdrawn', 'Fail') AND y.final_result IN ('Pass', 'Distinction')
+  GROUP BY 1, 2
+)
+SELECT r.code_module, r.code_presentation, CAST(r.scored AS BIGINT) AS scored,
+       CAST(r.b AS BIGINT) AS bad_outcomes, CAST(r.g AS BIGINT) AS good_outcomes,
+       CASE WHEN r.b > 0 AND r.g > 0 THEN CAST(p.wins AS DOUBLE) / (r.b * r.g) END AS auc
+FROM runs r LEFT JOIN pairs p USING (code_module, code_presentation)
+ORDER BY 1, 2

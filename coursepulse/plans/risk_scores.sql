@@ -1,0 +1,8 @@
+, cut AS (SELECT 150 AS as_of)
+-- include: _risk_scored
+SELECT id_student, code_module, code_presentation, CAST(days_inactive AS INTEGER) AS days_inactive,
+       CAST(recent AS BIGINT) AS active_days_last_28, base_t / 10.0 AS baseline_days_per_28,
+       score_t / 10.0 AS avg_score, CAST(recency_points AS INTEGER) AS recency_points,
+       CAST(frequency_points AS INTEGER) AS frequency_points,
+       CAST(performance_points AS INTEGER) AS performance_points, CAST(risk_score AS INTEGER) AS risk_score
+FROM banded

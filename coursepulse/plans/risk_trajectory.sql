@@ -1,0 +1,7 @@
+, cut AS (SELECT 28 * i AS as_of FROM range(1, 10) r(i))
+-- include: _risk_scored
+SELECT id_student, code_module, code_presentation, CAST(as_of AS INTEGER) AS as_of,
+       CAST(days_inactive AS INTEGER) AS days_inactive,
+       CAST(recent AS BIGINT) AS active_days_last_28, base_t / 10.0 AS baseline_days_per_28,
+       score_t / 10.0 AS avg_score, CAST(risk_score AS INTEGER) AS risk_score, risk_band
+FROM banded

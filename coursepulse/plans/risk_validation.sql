@@ -1,0 +1,14 @@
+, cut AS (SELECT 150 AS as_of)
+-- include: _risk_scored
+, agg AS (
+  SELECT code_module, code_presentation, validation_band AS risk_band, COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE final_result IN ('Withdrawn', 'Fail')) AS bad,
+         COUNT(*) FILTER (WHERE final_result = 'Withdrawn') AS wd,
+         COUNT(*) FILTER (WHERE final_result IN ('Pass', 'Distinction')) AS ok
+  FROM banded WHERE code_module = 'DDD' AND code_presentation = '2013J' GROUP BY 1, 2, 3
+)
+SELECT risk_band, CAST(n AS BIGINT) AS learners,
+       ((2000 * bad + n) // (2 * n)) / 10.0 AS pct_bad_outcome,
+       ((2000 * wd + n) // (2 * n)) / 10.0 AS pct_withdrawn,
+       ((2000 * ok + n) // (2 * n)) / 10.0 AS pct_passed
+FROM agg ORDER BY 1, 2, 3
