@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursepulse.plans import engagement, funnel, retention, risk
+from coursepulse.plans import activity, assessment, engagement, funnel, outcomes, quality, retention, risk
 from coursepulse.sources.raw import read_raw
 from coursepulse.sources.staging import Tables, stage_all
 
@@ -162,3 +162,105 @@ def band_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def risk_score_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     return risk.risk_score_auc(_tables(spark, source_dir))
+
+
+# --- activity ---------------------------------------------------------------
+
+def learner_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.learner_activity_summary(_tables(spark, source_dir).vle_interactions)
+
+
+def daily_course_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.daily_course_activity(_tables(spark, source_dir).vle_interactions)
+
+
+def weekly_course_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.weekly_course_activity(_tables(spark, source_dir))
+
+
+def site_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.site_popularity(_tables(spark, source_dir).vle_interactions)
+
+
+def never_active_learners(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.never_active_learners(_tables(spark, source_dir))
+
+
+def engagement_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.engagement_streaks(_tables(spark, source_dir).vle_interactions)
+
+
+def approx_distinct_learners_per_site(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.approx_distinct_learners_per_site(_tables(spark, source_dir).vle_interactions)
+
+
+def approx_daily_active_learners(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.approx_daily_active_learners(_tables(spark, source_dir).vle_interactions)
+
+
+def approx_click_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.approx_click_quantiles(_tables(spark, source_dir).vle_interactions)
+
+
+# --- assessments ------------------------------------------------------------
+
+def assessment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assessment.assessment_summary(_tables(spark, source_dir))
+
+
+def weighted_coursework_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assessment.weighted_coursework_score(_tables(spark, source_dir))
+
+
+def submission_timeliness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assessment.submission_timeliness(_tables(spark, source_dir))
+
+
+def score_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assessment.score_distribution(_tables(spark, source_dir))
+
+
+# --- data quality -----------------------------------------------------------
+
+def unregistered_clickers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return quality.unregistered_clickers(t, t.raw.student_info)
+
+
+def duplicate_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_interactions(_tables(spark, source_dir).vle_interactions)
+
+
+def activity_outside_enrolment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.activity_outside_enrolment(_tables(spark, source_dir))
+
+
+def submissions_without_enrolment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.submissions_without_enrolment(_tables(spark, source_dir))
+
+
+def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.table_profile(read_raw(spark, source_dir))
+
+
+def demographic_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.demographic_conflicts(read_raw(spark, source_dir).student_info)
+
+
+# --- outcomes ---------------------------------------------------------------
+
+def outcome_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outcomes.outcome_distribution(_tables(spark, source_dir).registrations)
+
+
+def outcome_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_raw(spark, source_dir)
+    return outcomes.outcome_by_group(raw.student_registration, raw.student_info)
+
+
+def learner_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outcomes.learner_history(_tables(spark, source_dir).registrations)
+
+
+def course_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outcomes.course_run_summary(_tables(spark, source_dir))
