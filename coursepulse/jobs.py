@@ -13,8 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.plans import activity, assessment, engagement, funnel, outcomes, quality, retention, risk
+from coursepulse.operators import checks
+from coursepulse.plans import loading
+from coursepulse.session import store_dir
 from coursepulse.sources.raw import read_raw
 from coursepulse.sources.staging import Tables, stage_all
+from coursepulse.sources.store import TableStore
 
 
 def _tables(spark: SparkSession, source_dir: str) -> Tables:
@@ -264,3 +268,58 @@ def learner_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def course_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return outcomes.course_run_summary(_tables(spark, source_dir))
+
+
+# --- loading and checks -----------------------------------------------------
+
+def _store(spark: SparkSession) -> TableStore:
+    return TableStore(spark, store_dir(spark))
+
+
+def load_courses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loading.load_table(spark, read_raw(spark, source_dir), _store(spark), "courses")
+
+
+def load_students(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loading.load_table(spark, read_raw(spark, source_dir), _store(spark), "students")
+
+
+def load_registrations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loading.load_table(spark, read_raw(spark, source_dir), _store(spark), "registrations")
+
+
+def load_assessments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loading.load_table(spark, read_raw(spark, source_dir), _store(spark), "assessments")
+
+
+def load_student_assessments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loading.load_table(spark, read_raw(spark, source_dir), _store(spark), "student_assessments")
+
+
+def load_vle_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loading.load_table(spark, read_raw(spark, source_dir), _store(spark), "vle_interactions")
+
+
+def full_refresh_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loading.full_refresh_load(spark, read_raw(spark, source_dir), _store(spark))
+
+
+def report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loading.report_suite(spark, read_raw(spark, source_dir), _store(spark))
+
+
+def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.not_null_violations(_tables(spark, source_dir))
+
+
+def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.primary_key_violations(_tables(spark, source_dir))
+
+
+def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.foreign_key_orphans(_tables(spark, source_dir))
+
+
+def column_bound_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return checks.column_bound_violations(t, t.raw)
