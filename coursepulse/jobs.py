@@ -19,6 +19,7 @@ from coursepulse.session import store_dir
 from coursepulse.sources.raw import read_raw
 from coursepulse.sources.staging import Tables, stage_all
 from coursepulse.sources.store import TableStore
+from coursepulse.streaming import clicks
 
 
 def _tables(spark: SparkSession, source_dir: str) -> Tables:
@@ -323,3 +324,34 @@ def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 def column_bound_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return checks.column_bound_violations(t, t.raw)
+
+
+# --- streaming --------------------------------------------------------------
+
+def incremental_interaction_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = clicks.click_files(source_dir)
+    table, ckpt = clicks.job_location(spark, "incremental_interaction_load", src)
+    t = _tables(spark, source_dir)
+    clicks.run_to_end(clicks.start_append_interactions(spark, src, t.courses, table, ckpt))
+    return clicks.appended_interactions(spark, table)
+
+
+def streaming_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = clicks.click_files(source_dir)
+    root, ckpt = clicks.job_location(spark, "streaming_daily_activity", src)
+    clicks.run_to_end(clicks.start_daily_activity(spark, src, root, ckpt))
+    return clicks.daily_activity_result(spark, root)
+
+
+def streaming_early_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = clicks.click_files(source_dir)
+    root, ckpt = clicks.job_location(spark, "streaming_early_engagement", src)
+    clicks.run_to_end(clicks.start_early_engagement(spark, src, root, ckpt))
+    return clicks.early_engagement_result(spark, root, _tables(spark, source_dir).registrations)
+
+
+def streaming_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = clicks.click_files(source_dir)
+    root, ckpt = clicks.job_location(spark, "streaming_risk_scores", src)
+    clicks.run_to_end(clicks.start_risk_features(spark, src, root, ckpt))
+    return clicks.risk_scores_result(spark, root, _tables(spark, source_dir))

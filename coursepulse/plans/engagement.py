@@ -44,17 +44,18 @@ def early_engagement(t: Tables, days: int = 28) -> DataFrame:
     early clicker of the run (registered or not), so the share can pass 100.
     Averages are over engaged learners only and NULL when there are none.
     """
-    per_course = (
-        early_activity(t.vle_interactions, days)
-        .groupBy(*COURSE)
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("engaged"),
-            F.sum("total_clicks").alias("clicks"),
-            F.sum("active_days").alias("days"),
-        )
+    return engagement_from_activity(early_activity(t.vle_interactions, days), t.registrations)
+
+
+def engagement_from_activity(activity: DataFrame, registrations: DataFrame) -> DataFrame:
+    """The early-engagement ranking from per-enrolment early activity (total_clicks, active_days)."""
+    per_course = activity.groupBy(*COURSE).agg(
+        F.count(F.lit(1)).cast("bigint").alias("engaged"),
+        F.sum("total_clicks").alias("clicks"),
+        F.sum("active_days").alias("days"),
     )
     return (
-        enrolment_counts(t.registrations)
+        enrolment_counts(registrations)
         .join(per_course, COURSE, "left")
         .select(
             *COURSE,

@@ -166,11 +166,15 @@ def scores_at(
     cutoffs: Sequence[int],
     rules: RiskRules = DEFAULT_RULES,
     passengers: Sequence[str] = (),
+    activity: DataFrame | None = None,
 ) -> DataFrame:
     """Risk rows of every enrolment active at each cutoff, with an ``as_of`` column.
 
     ``passengers`` are registration columns carried along unchanged (for
     example final_result for validation); they never enter the score.
+    ``activity`` replaces the click-log features: per ENROL, arrays
+    ``last_arr``, ``recent_arr``, ``base_arr`` with one slot per cutoff
+    (as kept current by the streaming job).
     """
     cutoffs = list(cutoffs)
     if not cutoffs or min(cutoffs) <= 0:
@@ -181,7 +185,9 @@ def scores_at(
         .where(F.col("date_unregistration").isNull() | (F.col("date_unregistration") > F.col("as_of")))
         .drop("date_unregistration")
     )
-    joined = pop.join(_activity_arrays(t.vle_interactions, cutoffs, rules.window), ENROL, "left").join(
+    if activity is None:
+        activity = _activity_arrays(t.vle_interactions, cutoffs, rules.window)
+    joined = pop.join(activity, ENROL, "left").join(
         _score_arrays(t, cutoffs), ENROL, "left"
     )
 

@@ -2,7 +2,7 @@
 
 Jobs never invent machine-local scratch space.  Lineage cuts and streaming
 checkpoints live under the folder the cluster names in
-``spark.checkpoint.dir``; stored tables live under ``coursepulse.store.dir``
+``spark.checkpoint.dir``; stored tables live under ``spark.coursepulse.store.dir``
 or, if unset, under the session's warehouse folder.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-STORE_DIR_KEY = "coursepulse.store.dir"
+STORE_DIR_KEY = "spark.coursepulse.store.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "coursepulse", **conf: str) -> SparkSession:
@@ -40,7 +40,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_dir(spark: SparkSession) -> str:
-    """Root folder of stored tables: ``coursepulse.store.dir`` or ``<warehouse>/coursepulse``."""
+    """Root folder of stored tables: ``spark.coursepulse.store.dir`` or ``<warehouse>/coursepulse``."""
     d = spark.conf.get(STORE_DIR_KEY, None)
     if d:
         return d.rstrip("/")

@@ -29,7 +29,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("coursepulse.store.dir", os.path.join(scratch, "store"))
+        .config("spark.coursepulse.store.dir", os.path.join(scratch, "store"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
