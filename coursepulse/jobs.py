@@ -12,7 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursepulse.plans import activity, assessment, engagement, funnel, outcomes, quality, retention, risk
+from coursepulse.plans import (
+    activity,
+    assessment,
+    engagement,
+    funnel,
+    modeling,
+    outcomes,
+    quality,
+    retention,
+    risk,
+    segments,
+)
 from coursepulse.operators import checks
 from coursepulse.plans import loading
 from coursepulse.session import store_dir
@@ -355,3 +366,21 @@ def streaming_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     root, ckpt = clicks.job_location(spark, "streaming_risk_scores", src)
     clicks.run_to_end(clicks.start_risk_features(spark, src, root, ckpt))
     return clicks.risk_scores_result(spark, root, _tables(spark, source_dir))
+
+
+# --- segments and models ----------------------------------------------------
+
+def learner_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.learner_segments(_tables(spark, source_dir))
+
+
+def outcome_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modeling.outcome_model_training(_tables(spark, source_dir))
+
+
+def learner_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modeling.learner_clustering(_tables(spark, source_dir))
+
+
+def risk_threshold_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modeling.risk_threshold_search(_tables(spark, source_dir))
