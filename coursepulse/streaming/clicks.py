@@ -46,9 +46,15 @@ def click_files(source_dir: str) -> str:
 
 
 def job_location(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """(result folder, checkpoint folder) of a streaming job over one source."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{store_dir(spark)}/streams/{job}-{tag}", f"{checkpoint_dir(spark)}/coursepulse/{job}-{tag}"
+    """(result folder, checkpoint folder) of a streaming job over one source.
+
+    The checkpoint is keyed by both the source and the result folder: a
+    checkpoint records which input is already in one particular result, so
+    a new result folder must start from a new checkpoint.
+    """
+    result = f"{store_dir(spark)}/streams/{job}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+    tag = hashlib.sha1(f"{source}\n{result}".encode()).hexdigest()[:12]
+    return result, f"{checkpoint_dir(spark)}/coursepulse/{job}-{tag}"
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
