@@ -8,7 +8,7 @@ or, if unset, under the session's warehouse folder.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_DIR_KEY = "spark.coursepulse.store.dir"
 
@@ -45,3 +45,17 @@ def store_dir(spark: SparkSession) -> str:
     if d:
         return d.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/coursepulse"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and return it with its lineage cut.
+
+    For results that several later passes read (iterative model fitting,
+    several sweeps over one feature table): each pass then reads the
+    written rows instead of recomputing them from the click log.  The copy
+    is a reliable checkpoint, so it survives lost executors.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
