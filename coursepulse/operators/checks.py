@@ -154,8 +154,48 @@ def column_bound_violations(t: Tables, raw: RawTables) -> DataFrame:
 
 # --- rule sets per loader ---------------------------------------------------
 
+def _keyless_reports(t: Tables, table: str) -> list[DataFrame]:
+    """(rule, n) reports of a table without a primary key, from one aggregate of its rows.
+
+    The click log is such a table and by far the largest: its NULL, width
+    and reference checks all come from one aggregate keyed by the
+    referencing columns (a few rows per course run, partial sums map-side),
+    which then meets the parents' distinct keys; checking it is one scan.
+    """
+    tables = t.as_dict()
+    refs = [(name, parent, keys) for name, (child, parent, keys) in FOREIGN_KEYS.items() if child == table]
+    group = list(dict.fromkeys(k for _, _, keys in refs for k in keys))
+    rules = {f"NULL {table} {c}": count_if(F.col(c).isNull()) for c in REQUIRED_COLUMNS.get(table, [])}
+    rules.update({f"bad value {table} {c}": count_if(F.length(c) > n) for c, n in TEXT_WIDTHS.get(table, {}).items()})
+    per = tables[table].groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_rows"), *[c.alias(f"r{i}") for i, c in enumerate(rules.values())]
+    )
+    totals = [F.sum(f"r{i}") for i in range(len(rules))]
+    names = list(rules)
+    for j, (name, parent, keys) in enumerate(refs):
+        known = tables[parent].select(*keys).distinct().withColumn(f"_known{j}", F.lit(True))
+        per = per.join(known, list(keys), "left")
+        orphan = F.col(f"_known{j}").isNull()
+        for k in keys:
+            orphan = orphan & F.col(k).isNotNull()
+        totals.append(F.sum(F.when(orphan, F.col("_rows"))))
+        names.append(f"orphan {name}")
+    if not names:
+        return []
+    summed = per.agg(*[c.alias(f"t{i}") for i, c in enumerate(totals)])
+    pairs = F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.coalesce(F.col(f"t{i}"), F.lit(0)).cast("bigint").alias("n"))
+        for i, rule in enumerate(names)
+    ])
+    return [summed.select(F.inline(pairs))]
+
+
 def table_problems(spark: SparkSession, t: Tables, raw: RawTables | None, table: str) -> list[str]:
     """Human-readable rule violations of one typed table (empty when it may be written)."""
+    has_numbers = any(tb == table for tb, _ in NUMBER_TEXT_COLUMNS)
+    if table not in PRIMARY_KEYS and not has_numbers:
+        rows = _union(_keyless_reports(t, table)).where(F.col("n") > 0).collect()
+        return [f"{r['rule']}: {r['n']} rows" for r in rows]
     reports: list[DataFrame] = []
     if table in REQUIRED_COLUMNS:
         reports.append(
@@ -172,7 +212,6 @@ def table_problems(spark: SparkSession, t: Tables, raw: RawTables | None, table:
             reports.append(orphan_counts(tables[child], tables[parent], keys, name).select(
                 F.concat_ws(" ", F.lit("orphan"), "relationship").alias("rule"), F.col("orphan_rows").alias("n")
             ))
-    has_numbers = any(tb == table for tb, _ in NUMBER_TEXT_COLUMNS)
     if raw is not None or not has_numbers:
         b = bound_counts(t, raw, table)
         if b is not None:

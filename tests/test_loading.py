@@ -153,3 +153,25 @@ def test_click_table_is_partitioned_by_course_run(spark, raw):
     version = s.current("vle_interactions")[0]
     folder = os.path.join(s.root, "vle_interactions", f"v{version}")
     assert any(d.startswith("code_module=") for d in os.listdir(folder))
+
+
+def test_click_log_rules_from_one_pass_match_separate_checks(spark, raw):
+    from coursepulse.operators import checks
+
+    first = raw.student_vle.limit(1)
+    vle = raw.student_vle.unionByName(first.withColumn("code_module", F.lit(None).cast("string"))).unionByName(
+        first.withColumn("code_module", F.lit("ABCDEFGHIJK"))
+    ).unionByName(first.withColumn("code_module", F.lit("ZZZ"))).unionByName(
+        first.withColumn("id_site", F.lit(None).cast("bigint"))
+    )
+    t = stage_all(raw.replace(student_vle=vle))
+    got = sorted(checks.table_problems(spark, t, t.raw, "vle_interactions"))
+    nulls = checks.not_null_counts(t.vle_interactions, "vle_interactions", checks.REQUIRED_COLUMNS["vle_interactions"])
+    want = [f"NULL vle_interactions {r['column_name']}: {r['null_rows']} rows" for r in nulls.collect() if r["null_rows"]]
+    widths = checks.bound_counts(t, t.raw, "vle_interactions")
+    want += [f"bad value vle_interactions {r['column_name']}: {r['bad_rows']} rows" for r in widths.collect() if r["bad_rows"]]
+    orphans = checks.orphan_counts(t.vle_interactions, t.courses, ["code_module", "code_presentation"], "vle_interactions->courses")
+    want += [f"orphan {r['relationship']}: {r['orphan_rows']} rows" for r in orphans.collect() if r["orphan_rows"]]
+    assert got == sorted(want)
+    assert "orphan vle_interactions->courses: 2 rows" in got
+    assert "NULL vle_interactions code_module: 1 rows" in got
