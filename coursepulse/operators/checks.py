@@ -190,12 +190,11 @@ def _keyless_reports(t: Tables, table: str) -> list[DataFrame]:
     return [summed.select(F.inline(pairs))]
 
 
-def table_problems(spark: SparkSession, t: Tables, raw: RawTables | None, table: str) -> list[str]:
-    """Human-readable rule violations of one typed table (empty when it may be written)."""
+def rule_reports(t: Tables, raw: RawTables | None, table: str) -> list[DataFrame]:
+    """(rule, n) reports of one typed table's rules: n rows break the rule."""
     has_numbers = any(tb == table for tb, _ in NUMBER_TEXT_COLUMNS)
     if table not in PRIMARY_KEYS and not has_numbers:
-        rows = _union(_keyless_reports(t, table)).where(F.col("n") > 0).collect()
-        return [f"{r['rule']}: {r['n']} rows" for r in rows]
+        return _keyless_reports(t, table)
     reports: list[DataFrame] = []
     if table in REQUIRED_COLUMNS:
         reports.append(
@@ -216,16 +215,24 @@ def table_problems(spark: SparkSession, t: Tables, raw: RawTables | None, table:
         b = bound_counts(t, raw, table)
         if b is not None:
             reports.append(b.select(F.concat_ws(" ", F.lit("bad value"), "table_name", "column_name").alias("rule"), F.col("bad_rows").alias("n")))
+    return reports
+
+
+def _problems(reports: list[DataFrame]) -> list[str]:
+    # All reports in one job: Spark runs their stages together and reuses shared inputs.
     if not reports:
         return []
     rows = _union(reports).where(F.col("n") > 0).collect()
     return [f"{r['rule']}: {r['n']} rows" for r in rows]
 
 
+def table_problems(spark: SparkSession, t: Tables, raw: RawTables | None, table: str) -> list[str]:
+    """Human-readable rule violations of one typed table (empty when it may be written)."""
+    return _problems(rule_reports(t, raw, table))
+
+
 def require_valid(spark: SparkSession, t: Tables, raw: RawTables | None, tables: Sequence[str]) -> None:
-    """Fail (LoadRejected) if any listed typed table breaks a rule."""
-    problems: list[str] = []
-    for table in tables:
-        problems += table_problems(spark, t, raw, table)
+    """Fail (LoadRejected) if any listed typed table breaks a rule; all tables are checked in one job."""
+    problems = _problems([r for table in tables for r in rule_reports(t, raw, table)])
     if problems:
         raise LoadRejected(problems)
