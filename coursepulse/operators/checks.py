@@ -10,12 +10,13 @@ log costs one scan.  The report functions return counts and never fail;
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.exact import count_if
+from coursepulse.operators.relational import bounded_broadcast
 from coursepulse.schema import (
     FOREIGN_KEYS,
     MISSING_MARKER,
@@ -154,6 +155,46 @@ def column_bound_violations(t: Tables, raw: RawTables) -> DataFrame:
 
 # --- rule sets per loader ---------------------------------------------------
 
+# Start of the error message raised by a row that breaks a row-level rule.
+RULE_BROKEN = "rule broken by a row of"
+
+
+def row_level_rules(table: str) -> bool:
+    """True when every rule of ``table`` can be decided row by row.
+
+    Such a table has no primary key and no number text to parse: its rules
+    are required columns, text widths and references to small parents.
+    """
+    return table not in PRIMARY_KEYS and not any(tb == table for tb, _ in NUMBER_TEXT_COLUMNS)
+
+
+def guard_rows(rows: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """``rows`` of ``table`` with its row-level rules enforced as they pass (batch or stream).
+
+    A row that breaks a rule raises an error inside the task, so the write
+    that consumes these rows fails and Spark's commit protocol publishes
+    none of its files.  Parents' distinct keys are broadcast behind a size
+    check; the rows themselves are never shuffled.
+    """
+    cols = rows.columns
+    bad = F.lit(False)
+    for c in REQUIRED_COLUMNS.get(table, []):
+        bad = bad | F.col(c).isNull()
+    for c, n in TEXT_WIDTHS.get(table, {}).items():
+        bad = bad | (F.length(c) > n)
+    checked = rows
+    refs = [(parent, keys) for child, parent, keys in FOREIGN_KEYS.values() if child == table]
+    for j, (parent, keys) in enumerate(refs):
+        known = bounded_broadcast(parents[parent].select(*keys).distinct().withColumn(f"_known{j}", F.lit(True)))
+        checked = checked.join(known, list(keys), "left")
+        orphan = F.col(f"_known{j}").isNull()
+        for k in keys:
+            orphan = orphan & F.col(k).isNotNull()
+        bad = bad | orphan
+    message = F.concat(F.lit(f"{RULE_BROKEN} {table}: "), F.to_json(F.struct(*cols)))
+    return checked.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True))).select(*cols)
+
+
 def _keyless_reports(t: Tables, table: str) -> list[DataFrame]:
     """(rule, n) reports of a table without a primary key, from one aggregate of its rows.
 
@@ -193,7 +234,7 @@ def _keyless_reports(t: Tables, table: str) -> list[DataFrame]:
 def rule_reports(t: Tables, raw: RawTables | None, table: str) -> list[DataFrame]:
     """(rule, n) reports of one typed table's rules: n rows break the rule."""
     has_numbers = any(tb == table for tb, _ in NUMBER_TEXT_COLUMNS)
-    if table not in PRIMARY_KEYS and not has_numbers:
+    if row_level_rules(table):
         return _keyless_reports(t, table)
     reports: list[DataFrame] = []
     if table in REQUIRED_COLUMNS:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from coursepulse.operators.checks import guard_rows
 from coursepulse.plans import engagement, risk
 from coursepulse.schema import COURSE, ENROL, RAW_SCHEMAS, TYPED_SCHEMAS
 from coursepulse.session import checkpoint_dir, store_dir
@@ -65,24 +66,13 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 
 # --- checked append -----------------------------------------------------------
 
-def _rule_check(rows: DataFrame, courses: DataFrame) -> DataFrame:
-    known = F.broadcast(courses.select(*COURSE).distinct().withColumn("_known", F.lit(True)))
-    cols = TYPED_SCHEMAS["vle_interactions"].fieldNames()
-    bad = F.lit(False)
-    for c in cols:
-        bad = bad | F.col(c).isNull()
-    bad = bad | (F.length("code_module") > 10) | (F.length("code_presentation") > 10) | F.col("_known").isNull()
-    message = F.concat(F.lit("rejected click row: "), F.to_json(F.struct(*cols)))
-    checked = rows.join(known, COURSE, "left").where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
-    return checked.select(*cols)
-
-
 def start_append_interactions(
     spark: SparkSession, source: str, courses: DataFrame, table: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append checked click rows to the interaction table at ``table`` (exactly once)."""
-    rows = _rule_check(click_stream(spark, source, max_files_per_trigger), courses)
+    typed = click_stream(spark, source, max_files_per_trigger).select(*TYPED_SCHEMAS["vle_interactions"].fieldNames())
+    rows = guard_rows(typed, "vle_interactions", {"courses": courses})
     w = rows.writeStream.format("parquet").option("path", table).partitionBy(*COURSE).outputMode("append")
     return _start(w, checkpoint, trigger)
 

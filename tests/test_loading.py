@@ -175,3 +175,13 @@ def test_click_log_rules_from_one_pass_match_separate_checks(spark, raw):
     assert got == sorted(want)
     assert "orphan vle_interactions->courses: 2 rows" in got
     assert "NULL vle_interactions code_module: 1 rows" in got
+
+
+def test_refresh_failing_on_a_click_row_keeps_previous_tables(spark, raw):
+    s = store(spark)
+    loading.full_refresh_load(spark, raw, s)
+    before = {n: rows_of(s.read(n, TYPED_SCHEMAS[n])) for n in TYPED_SCHEMAS}
+    vle = raw.student_vle.unionByName(raw.student_vle.limit(1).withColumn("sum_click", F.lit(None).cast("int")))
+    with pytest.raises(LoadRejected, match="NULL vle_interactions sum_click: 1 rows"):
+        loading.full_refresh_load(spark, raw.replace(student_vle=vle), s)
+    assert {n: rows_of(s.read(n, TYPED_SCHEMAS[n])) for n in TYPED_SCHEMAS} == before

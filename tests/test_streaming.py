@@ -119,5 +119,7 @@ def test_append_rejects_odd_extract(spark, extract):
         spark, os.path.join(folder, "student_vle*.parquet"), t.courses, os.path.join(out, "t"),
         os.path.join(out, "ckpt"),
     )
-    with pytest.raises(Exception, match="rejected click row"):
+    from coursepulse.operators.checks import RULE_BROKEN
+
+    with pytest.raises(Exception, match=RULE_BROKEN):
         clicks.run_to_end(q)
