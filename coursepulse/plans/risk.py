@@ -11,9 +11,9 @@ Every active enrolment at a cutoff day gets three 0-3 components:
   below 40 -> 3, below 55 -> 1.  Thresholds apply to the rounded values.
 
 All cutoffs of a request are computed from one pass over the click log:
-the log is first reduced to distinct (enrolment, day) pairs, then one
-conditional aggregate per enrolment yields the features of every cutoff
-as arrays.  The population is the registrations exploded over the
+one aggregate per enrolment keeps the last active day per cutoff and the
+distinct active days as bitsets, from which the features of every cutoff
+are read as arrays.  The population is the registrations exploded over the
 cutoffs at which each is still active, joined to those arrays on ENROL.
 Outcomes ride along untouched and are read only after scoring.
 """
