@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursepulse.functions.daysets import DaySet
 from coursepulse.functions.exact import count_if, percent_r1, ratio_r1
 from coursepulse.operators.relational import unpivot_columns
 from coursepulse.schema import COURSE, DEMOGRAPHIC_COLUMNS, ENROL
@@ -20,16 +21,16 @@ def early_activity(vle: DataFrame, days: int = 28) -> DataFrame:
     """Clicks and distinct active days per enrolment over days 0..days-1.
 
     Any clicker counts, registered or not; repeated rows add their clicks
-    again; a row with zero clicks still makes the learner active.
+    again; a row with zero clicks still makes the learner active.  Active
+    days are a ``DaySet``, so the click log is shuffled once, per enrolment.
     """
-    return (
+    active = DaySet("activity_date", 0, days - 1)
+    per = (
         vle.where(F.col("activity_date").between(0, days - 1))
         .groupBy(*ENROL)
-        .agg(
-            F.sum("sum_click").cast("bigint").alias("total_clicks"),
-            F.count_distinct("activity_date").cast("bigint").alias("active_days"),
-        )
+        .agg(F.sum("sum_click").cast("bigint").alias("total_clicks"), *active.aggregates())
     )
+    return per.select(*ENROL, "total_clicks", active.count().alias("active_days"))
 
 
 def enrolment_counts(registrations: DataFrame) -> DataFrame:

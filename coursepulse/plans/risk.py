@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursepulse.functions.daysets import DaySet
 from coursepulse.functions.exact import count_if, percent_r1, ratio_tenths, tenths_to_double
 from coursepulse.functions.labels import (
     BAD_RESULTS,
@@ -113,57 +114,26 @@ def performance(t: Tables, as_of: int = 150) -> DataFrame:
     )
 
 
-# Active days in 0..max cutoff are kept as bitsets of 64 consecutive days (bit d - 64b of block b).
-_BLOCK_DAYS = 64
-
-
-def _range_mask(block: int, lo: int, hi: int) -> int:
-    """Bits of days lo..hi (inclusive) inside ``block``, as a signed 64-bit value."""
-    first, last = max(lo, block * _BLOCK_DAYS), min(hi, block * _BLOCK_DAYS + _BLOCK_DAYS - 1)
-    if first > last:
-        return 0
-    mask = ((1 << (last - first + 1)) - 1) << (first - block * _BLOCK_DAYS)
-    return mask - (1 << 64) if mask >= 1 << 63 else mask
-
-
 def _activity_arrays(vle: DataFrame, cutoffs: Sequence[int], window: int) -> DataFrame:
     """Per enrolment, arrays (one slot per cutoff) of last day, recent days and baseline days.
 
     One aggregate per enrolment: the last day is a conditional ``max`` and
-    the distinct active days 0..max(cutoffs) are ``bit_or`` bitsets, so
+    the distinct active days 0..max(cutoffs) are a ``DaySet`` (bitsets), so
     repeated rows and many materials per day collapse map-side, each
     enrolment's state is a few longs however many rows it has, and the
-    click log is shuffled once.  Day counts of any range are ``bit_count``
-    of the bitsets under a constant mask.
+    click log is shuffled once.
     """
     top = max(cutoffs)
     d = F.col("activity_date")
-    blocks = range(top // _BLOCK_DAYS + 1)
-    one = F.lit(1).cast("bigint")
+    days = DaySet("activity_date", 0, top)
     aggs = [F.max(F.when(d <= c, d)).alias(f"last{i}") for i, c in enumerate(cutoffs)]
-    aggs += [
-        F.bit_or(F.when(
-            (d >= b * _BLOCK_DAYS) & (d < (b + 1) * _BLOCK_DAYS), F.call_function("shiftleft", one, d - b * _BLOCK_DAYS)
-        )).alias(f"days{b}")
-        for b in blocks
-    ]
-    per = vle.where(d <= top).groupBy(*ENROL).agg(*aggs)
-
-    def days_between(lo: int, hi: int) -> Column:
-        total = F.lit(0).cast("bigint")
-        for b in blocks:
-            mask = _range_mask(b, lo, hi)
-            if mask:
-                bits = F.coalesce(F.col(f"days{b}"), F.lit(0).cast("bigint")).bitwiseAND(F.lit(mask).cast("bigint"))
-                total = total + F.bit_count(bits)
-        return total.cast("bigint")
-
+    per = vle.where(d <= top).groupBy(*ENROL).agg(*aggs, *days.aggregates())
     n = len(cutoffs)
     return per.select(
         *ENROL,
         F.array(*[F.col(f"last{i}") for i in range(n)]).alias("last_arr"),
-        F.array(*[days_between(max(0, c - window + 1), c) for c in cutoffs]).alias("recent_arr"),
-        F.array(*[days_between(0, c) for c in cutoffs]).alias("base_arr"),
+        F.array(*[days.count(c - window + 1, c) for c in cutoffs]).alias("recent_arr"),
+        F.array(*[days.count(0, c) for c in cutoffs]).alias("base_arr"),
     )
 
 

@@ -36,3 +36,23 @@ def test_activity_arrays_match_plain_count(spark):
         for r in _activity_arrays(vle, CUTOFFS, WINDOW).collect()
     }
     assert got == {k: _expected(v) for k, v in DAYS.items()}
+
+
+def test_day_set_counts_any_sub_range(spark):
+    from coursepulse.functions.daysets import DaySet
+
+    # Made-up keys and days: a range starting below zero and spanning three blocks.
+    data = {"a": [-30, -30, -1, 0, 33, 34, 97, 98, 161, 162], "b": [-31, 163, 5], "c": [40]}
+    rows = [(k, d) for k, days in data.items() for d in days]
+    df = spark.createDataFrame(rows, "k string, day int")
+    days = DaySet("day", -30, 162)
+    ranges = [(None, None), (-30, -1), (0, 63), (33, 34), (34, 97), (98, 161), (-100, 500), (50, 60)]
+    got = df.groupBy("k").agg(*days.aggregates()).select(
+        "k", *[days.count(lo, hi).alias(f"c{i}") for i, (lo, hi) in enumerate(ranges)]
+    ).orderBy("k")
+    want = []
+    for k in sorted(data):
+        seen = {d for d in data[k] if -30 <= d <= 162}
+        counts = [len({d for d in seen if (lo is None or d >= lo) and (hi is None or d <= hi)}) for lo, hi in ranges]
+        want.append((k, *counts))
+    assert [tuple(r) for r in got.collect()] == want
