@@ -70,11 +70,6 @@ def active_learners(registrations: DataFrame, as_of: int = 150) -> DataFrame:
     ).select(*ENROL)
 
 
-def _distinct_days(vle: DataFrame, last_day: int) -> DataFrame:
-    # Many sites per learner-day collapse here, map-side first.
-    return vle.where(F.col("activity_date") <= last_day).select(*ENROL, "activity_date").distinct()
-
-
 def recency(vle: DataFrame, as_of: int = 150) -> DataFrame:
     """Last active day up to the cutoff (negative days included) and days since it."""
     return (
@@ -89,14 +84,12 @@ def frequency(vle: DataFrame, as_of: int = 150, window: int = 28) -> DataFrame:
     """Distinct active days in the recent window, and the learner's own baseline pace."""
     if as_of <= 0:
         raise ValueError("as_of must be positive")
-    days = _distinct_days(vle.where(F.col("activity_date") >= 0), as_of)
-    per = days.groupBy(*ENROL).agg(
-        count_if(F.col("activity_date") > as_of - window).alias("active_days_last_28"),
-        F.count(F.lit(1)).alias("n"),
-    )
+    days = DaySet("activity_date", 0, as_of)
+    per = vle.where(F.col("activity_date").between(0, as_of)).groupBy(*ENROL).agg(*days.aggregates())
     return per.select(
-        *ENROL, "active_days_last_28",
-        tenths_to_double(ratio_tenths(F.col("n") * window, F.lit(as_of))).alias("baseline_days_per_28"),
+        *ENROL,
+        days.count(as_of - window + 1, as_of).alias("active_days_last_28"),
+        tenths_to_double(ratio_tenths(days.count() * window, F.lit(as_of))).alias("baseline_days_per_28"),
     )
 
 
