@@ -24,6 +24,8 @@ def early_activity(vle: DataFrame, days: int = 28) -> DataFrame:
     again; a row with zero clicks still makes the learner active.  Active
     days are a ``DaySet``, so the click log is shuffled once, per enrolment.
     """
+    if days <= 0:
+        raise ValueError("days must be positive")
     active = DaySet("activity_date", 0, days - 1)
     per = (
         vle.where(F.col("activity_date").between(0, days - 1))
