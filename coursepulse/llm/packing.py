@@ -10,11 +10,14 @@ and Toth) and places the rest by best fit, longest first.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -27,42 +30,73 @@ from coursepulse.llm.text import small_batches
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 #: Words whose ids a worker remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(definition)
-
-
-def _encode(texts: list[str], tokenizer, known: dict[bytes, bytes]) -> list[bytes]:
-    """Ids of each text as little-endian 32-bit numbers.
+class WordEncoder:
+    """Token ids of single words, equal to the tokenizer's own and remembered for all tasks of a worker.
 
     The tokenizer never joins characters across white space, so each word is
-    encoded once and looked up afterwards.
+    encoded once.  A word of letters alone, with full stops or commas at
+    most behind, is merged by the faster of two public libraries, which gets the end of a word as a
+    space; every other word goes to the tokenizer itself.
     """
-    split = [t.encode("utf-8", "replace").split() for t in texts]
-    if len(known) > REMEMBERED:
-        known.clear()
-    new = list({w for words in split for w in words if w not in known})
-    for start in range(0, len(new), 4096):
-        part = new[start : start + 4096]
-        encoded = tokenizer.encode_batch([w.decode("utf-8") for w in part], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded, strict=True))
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+
+    def __init__(self, definition: str) -> None:
+        from tiktoken import Encoding
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.known: dict[bytes, bytes] = {}
+        # The definition writes bytes that are no printable Latin-1 characters as those from 256 on.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        rest = [b for b in range(256) if b not in plain]
+        to_byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
+        special = {t["content"] for t in json.loads(definition)["added_tokens"]}
+        ranks = {}
+        for token, rank in self.tokenizer.get_vocab().items():
+            if token not in special:
+                ends = token.endswith("</w>")
+                ranks[bytes(to_byte[c] for c in token.removesuffix("</w>")) + b" " * ends] = rank
+        self.merges = Encoding("words", pat_str=r"[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+    def _encode(self, word: bytes) -> bytes:
+        text = word.decode("utf-8")
+        letters = text.rstrip(".,")
+        if letters.isalpha() and (letters.isascii() or (is_normalized("NFC", letters) and letters.lower() == letters)):
+            end = text[len(letters) :]
+            ids = self.merges.encode_ordinary(f"{letters.lower()} {end} " if end else f"{letters.lower()} ")
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian 32-bit numbers."""
+        known, words = self.known, text.encode("utf-8", "replace").split()
+        found = list(map(known.get, words))
+        if None in found:
+            if len(known) > REMEMBERED:
+                known.clear()
+            for k, ids in enumerate(found):
+                if ids is None:
+                    word = words[k]
+                    found[k] = known.get(word) or known.setdefault(word, self._encode(word))
+        return b"".join(found)
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
 
 
 def _pieces(definition: str, end_id: int, capacity: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known, size = _tokenizer(definition), {}, 4 * capacity
+        encoder, size = _encoder(definition), 4 * capacity
         end = np.array([end_id], "<u4").tobytes()
         for batch in small_batches(batches, 128):
             rows = []
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for doc_id, ids in zip(batch.column(0).to_pylist(), _encode(texts, tokenizer, known), strict=True):
-                ids += end
+            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                ids = encoder.encode(text or "") + end
                 for k, at in enumerate(range(0, len(ids), size)):
                     part = ids[at : at + size]
                     rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
