@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.exact import count_if
-from coursepulse.operators.relational import bounded_broadcast
 from coursepulse.schema import (
     FOREIGN_KEYS,
     MISSING_MARKER,
@@ -185,7 +184,7 @@ def guard_rows(rows: DataFrame, table: str, parents: Mapping[str, DataFrame]) ->
     checked = rows
     refs = [(parent, keys) for child, parent, keys in FOREIGN_KEYS.values() if child == table]
     for j, (parent, keys) in enumerate(refs):
-        known = bounded_broadcast(parents[parent].select(*keys).distinct().withColumn(f"_known{j}", F.lit(True)))
+        known = parents[parent].select(*keys).distinct().withColumn(f"_known{j}", F.lit(True))
         checked = checked.join(known, list(keys), "left")
         orphan = F.col(f"_known{j}").isNull()
         for k in keys:

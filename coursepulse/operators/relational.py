@@ -1,8 +1,8 @@
 """Relational building blocks shared by the analyses.
 
 Each is a thin composition of DataFrame operations chosen for how it
-behaves at scale: size-checked broadcasts, top-k that limits before the
-shuffle, unpivots that stay row-local.
+behaves at scale: top-k that limits before the shuffle, unpivots that stay
+row-local.
 """
 
 from __future__ import annotations
@@ -12,23 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables (course runs, assessments) are a few hundred rows; allow
-# generous headroom before falling back to a shuffle join.
-DIMENSION_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even if
-    the table is unexpectedly large; beyond the bound the planner keeps its
-    own choice (sort-merge join, or AQE's runtime re-plan).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def top_k_per_group(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -59,15 +42,3 @@ def unpivot_columns(
     """Wide to long: one row per (row, column) with the column name and its value cast to one type."""
     pairs = [F.struct(F.lit(c).alias(name_col), F.col(c).cast(value_type).alias(value_col)) for c in columns]
     return df.select(*ids, F.inline(F.array(*pairs)))
-
-
-def distinct_on(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One whole row per key: the row whose ``order`` columns are smallest.
-
-    Done as ``min`` over a struct, which aggregates map-side (no sort of a
-    whole key group in one task).
-    """
-    rest = [c for c in df.columns if c not in keys]
-    ordered = list(order) + [c for c in rest if c not in order]
-    picked = df.groupBy(*keys).agg(F.min(F.struct(*ordered)).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])

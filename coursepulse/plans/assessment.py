@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.exact import count_if, percent_r1, ratio_r1
-from coursepulse.operators.relational import bounded_broadcast
 from coursepulse.schema import COURSE
 from coursepulse.sources.staging import Tables
 
 
 def submissions_with_assessment(t: Tables) -> DataFrame:
     """Submissions with their assessment's run, type, due day and weight."""
-    a = bounded_broadcast(
+    a = (
         t.assessments.select("id_assessment", *COURSE, "assessment_type", "date_due", "weight")
     )
     return t.student_assessments.join(a, "id_assessment", "inner")
@@ -28,7 +27,7 @@ def submissions_with_assessment(t: Tables) -> DataFrame:
 def assessment_summary(t: Tables) -> DataFrame:
     """Per assessment (those without submissions included): submissions, scored, mean, late, banked, undated."""
     subs = t.student_assessments.join(
-        bounded_broadcast(t.assessments.select("id_assessment", "date_due")), "id_assessment", "inner"
+        t.assessments.select("id_assessment", "date_due"), "id_assessment", "inner"
     )
     per = subs.groupBy("id_assessment").agg(
         F.count(F.lit(1)).cast("bigint").alias("submissions"),

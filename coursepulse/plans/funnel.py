@@ -4,7 +4,7 @@ Stages are independent learner sets, not nested: the engaged stage needs a
 registration, the first-assessment and midpoint stages do not.  For the
 all-runs report every stage is counted per course run from one scan of the
 click log (an ENROL-level aggregate carrying "reached the midpoint"), the
-small assessment tables are broadcast behind a size check, and the five
+small assessment tables are small enough for Spark to broadcast, and the five
 counts are unpivoted and compared with windows partitioned by course run.
 """
 
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.exact import count_if, percent_r1
 from coursepulse.functions.labels import COMPLETED_RESULTS, FUNNEL_STAGES
-from coursepulse.operators.relational import bounded_broadcast
 from coursepulse.plans.scope import DEFAULT_COURSE, Course, scope_tables
 from coursepulse.schema import COURSE, ENROL
 from coursepulse.sources.staging import Tables
@@ -62,7 +61,7 @@ def first_assessments(assessments: DataFrame) -> DataFrame:
 
 def funnel_first_assessment(t: Tables) -> DataFrame:
     """Learners with a submission to anything due on the run's first coursework due day."""
-    firsts = bounded_broadcast(first_assessments(t.assessments))
+    firsts = first_assessments(t.assessments)
     return (
         t.student_assessments.select("id_assessment", "id_student")
         .join(firsts, "id_assessment", "inner")
@@ -73,7 +72,7 @@ def funnel_first_assessment(t: Tables) -> DataFrame:
 
 def funnel_midpoint(t: Tables) -> DataFrame:
     """Learners with an interaction row on or after their run's midpoint day, registered or not."""
-    mid = bounded_broadcast(midpoint_day(t.courses))
+    mid = midpoint_day(t.courses)
     return (
         t.vle_interactions.join(mid, COURSE, "inner")
         .where(F.col("activity_date") >= F.col("midpoint"))
@@ -93,7 +92,7 @@ def stage_counts(t: Tables) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("s1"),
         count_if(F.col("final_result").isin(*COMPLETED_RESULTS)).alias("s5"),
     )
-    mid = bounded_broadcast(midpoint_day(t.courses))
+    mid = midpoint_day(t.courses)
     per_enrol = (
         t.vle_interactions.select(*ENROL, "activity_date")
         .join(mid, COURSE, "left")

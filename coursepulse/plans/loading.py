@@ -34,7 +34,7 @@ _DEPENDS = {
 }
 
 
-def load_tables(spark: SparkSession, raw: RawTables, store: TableStore, names: Sequence[str]) -> dict[str, int]:
+def load_tables(spark: SparkSession, raw: RawTables, store: TableStore, names: Sequence[str], version: str | None = None) -> dict[str, int]:
     """Check the typed rows of ``names``, then commit them as one version; nothing is published on a violation.
 
     Tables with keys or number text are checked in one job before any
@@ -52,7 +52,7 @@ def load_tables(spark: SparkSession, raw: RawTables, store: TableStore, names: S
     writes = {n: guard_rows(tables[n], n, tables) for n in guarded}
     writes.update({n: tables[n] for n in others})
     try:
-        return store.commit(writes, {n: PARTITIONING[n] for n in names if n in PARTITIONING})
+        return store.commit(writes, {n: PARTITIONING[n] for n in names if n in PARTITIONING}, version)
     except Exception as err:
         if RULE_BROKEN not in str(err):
             raise
@@ -61,9 +61,10 @@ def load_tables(spark: SparkSession, raw: RawTables, store: TableStore, names: S
 
 
 def load_table(spark: SparkSession, raw: RawTables, store: TableStore, name: str) -> DataFrame:
-    """Load one typed table and return it as stored."""
-    load_tables(spark, raw, store, [name])
-    return store.read(name, TYPED_SCHEMAS[name])
+    """Load one typed table and return the version that this load stored."""
+    version = store.new_version()
+    load_tables(spark, raw, store, [name], version)
+    return store.read(name, TYPED_SCHEMAS[name], version)
 
 
 def full_refresh_load(spark: SparkSession, raw: RawTables, store: TableStore) -> DataFrame:

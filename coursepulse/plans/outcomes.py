@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.exact import count_if, percent_r1, ratio_r1
 from coursepulse.functions.labels import COMPLETED_RESULTS
-from coursepulse.operators.relational import bounded_broadcast, unpivot_columns
+from coursepulse.operators.relational import unpivot_columns
 from coursepulse.plans.engagement import registrations_with_demographics
 from coursepulse.schema import COURSE, DEMOGRAPHIC_COLUMNS
 from coursepulse.sources.staging import Tables
@@ -72,7 +72,7 @@ def course_run_summary(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("interaction_rows"), F.sum("sum_click").alias("total_clicks")
     )
     assess = t.assessments.groupBy(*COURSE).agg(F.count(F.lit(1)).alias("assessments"))
-    a = bounded_broadcast(t.assessments.select("id_assessment", *COURSE))
+    a = t.assessments.select("id_assessment", *COURSE)
     subs = t.student_assessments.join(a, "id_assessment", "inner").groupBy(*COURSE).agg(
         F.count(F.lit(1)).alias("submissions"), F.sum("score").alias("s"), F.count("score").alias("scored")
     )

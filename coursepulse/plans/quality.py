@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.exact import count_if
-from coursepulse.operators.relational import bounded_broadcast, unpivot_columns
+from coursepulse.operators.relational import unpivot_columns
 from coursepulse.schema import COURSE, DEMOGRAPHIC_COLUMNS, ENROL, MISSING_MARKER
 from coursepulse.sources.raw import RawTables
 from coursepulse.sources.staging import Tables
@@ -61,7 +61,7 @@ def activity_outside_enrolment(t: Tables) -> DataFrame:
     d = F.col("activity_date")
     per = t.vle_interactions.groupBy(*ENROL, "activity_date").agg(F.count(F.lit(1)).alias("n"))
     regs = t.registrations.select(*ENROL, "date_registration", "date_unregistration")
-    runs = bounded_broadcast(t.courses.select(*COURSE, "length_days"))
+    runs = t.courses.select(*COURSE, "length_days")
     joined = per.join(regs, ENROL, "inner").join(runs, COURSE, "left")
 
     def rows_where(cond):
@@ -78,7 +78,7 @@ def activity_outside_enrolment(t: Tables) -> DataFrame:
 
 def submissions_without_enrolment(t: Tables) -> DataFrame:
     """Submissions whose learner is not registered on the assessment's run."""
-    a = bounded_broadcast(t.assessments.select("id_assessment", *COURSE))
+    a = t.assessments.select("id_assessment", *COURSE)
     subs = t.student_assessments.join(a, "id_assessment", "inner")
     return subs.join(t.registrations.select(*ENROL), ENROL, "left_anti").select(
         "id_assessment", "id_student", *COURSE, "date_submitted", "score"

@@ -35,7 +35,7 @@ from coursepulse.functions.labels import (
     VALIDATION_BANDS,
     band_label,
 )
-from coursepulse.operators.relational import bounded_broadcast, top_k_per_group
+from coursepulse.operators.relational import top_k_per_group
 from coursepulse.plans.scope import DEFAULT_COURSE, Course, scope_tables
 from coursepulse.schema import COURSE, ENROL
 from coursepulse.sources.staging import Tables
@@ -94,7 +94,7 @@ def frequency(vle: DataFrame, as_of: int = 150, window: int = 28) -> DataFrame:
 
 
 def _submissions_with_course(t: Tables) -> DataFrame:
-    a = bounded_broadcast(t.assessments.select("id_assessment", *COURSE))
+    a = t.assessments.select("id_assessment", *COURSE)
     return t.student_assessments.join(a, "id_assessment", "inner")
 
 

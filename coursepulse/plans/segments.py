@@ -3,13 +3,11 @@
 Learners with the same risk score can need different help.  Among scored
 enrolments at or above ``min_score`` at the cutoff:
 
-* ``zombie enrolment``: no activity on any day up to the cutoff and no
-  scored work - enrolled but never started;
-* ``never launched``: some activity, but a pace below ``regular_pace``
-  active days per 28 from the start - onboarding recovery;
-* ``crashed regular``: a regular pace, then no activity in the recent
-  window - re-engagement outreach;
-* ``fading regular``: a regular pace, still active but below it.
+* ``zombie enrolment``: neither activity nor scored work so far;
+* ``never launched``: some activity, but on fewer than ``regular_pace`` days
+  per 28 since the start;
+* ``crashed regular``: often active before, not at all in the recent window;
+* ``fading regular``: often active before, and still active now and then.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@
 Jobs never invent machine-local scratch space.  Lineage cuts and streaming
 checkpoints live under the folder the cluster names in
 ``spark.checkpoint.dir``; stored tables live under ``spark.coursepulse.store.dir``
-or, if unset, under the session's warehouse folder.
+or, if unset, in a folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -40,11 +40,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_dir(spark: SparkSession) -> str:
-    """Root folder of stored tables: ``spark.coursepulse.store.dir`` or ``<warehouse>/coursepulse``."""
+    """Root folder of stored tables: ``spark.coursepulse.store.dir`` or ``<spark.checkpoint.dir>/coursepulse-store``."""
     d = spark.conf.get(STORE_DIR_KEY, None)
     if d:
         return d.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/coursepulse"
+    return f"{checkpoint_dir(spark)}/coursepulse-store"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Fields bind by position, in the column order of the raw schema; the header
 row is skipped, not used for names.  The reader is strict: a malformed row
-fails the read (FAILFAST) and doubled quotes inside quoted fields are
+fails the read (FAILFAST), whichever columns a query uses, and doubled quotes inside quoted fields are
 unescaped.  Only an empty field is NULL; the '?' marker stays text and
 reaches the staging rules unchanged, which decide per column what it means.
 """
@@ -24,6 +24,10 @@ CSV_FILES = {
     "student_vle": "studentVle.csv",
 }
 
+# What an empty field is read as before it becomes NULL; a quoted empty field is an empty text.
+NO_VALUE = "\u0001none\u0001"
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One raw table from a CSV file (or folder of files) with a header row."""
     return (
@@ -31,7 +35,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", NO_VALUE)
+        .option("columnPruning", False)
         .option("enforceSchema", True)
         .csv(path)
     )

@@ -2,8 +2,9 @@
 
 Every write goes to a fresh version folder; a table's current version is
 the newest one recorded in the commit log (``_commits``).  A commit of
-several tables appends all their log rows in one file, so readers see
-either all of them or none.  Nothing is ever deleted or overwritten:
+several tables writes all their log rows as one file in a folder of its own, so readers see
+either all of them or none, and commits that run together do not touch
+one another's files.  Nothing is ever deleted or overwritten:
 
 * a failed or interrupted load leaves no log row, so readers keep the
   previous version and a rerun simply writes a new one;
@@ -19,6 +20,7 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,9 +44,9 @@ class TableStore:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception as err:  # no commit yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", True).parquet(f"{self.root}/_commits")
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":  # no commit yet
                 return None
             raise
 
@@ -56,13 +58,19 @@ class TableStore:
         row = log.where(F.col("table_name") == name).orderBy(F.desc("version")).limit(1).collect()
         return (row[0]["version"], row[0]["row_count"]) if row else None
 
+    @staticmethod
+    def new_version() -> str:
+        """A version that sorts after all earlier ones and that no other commit has."""
+        return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
     def commit(
         self,
         tables: Mapping[str, DataFrame],
         partition_by: Mapping[str, Sequence[str]] | None = None,
+        version: str | None = None,
     ) -> dict[str, int]:
         """Write all ``tables`` as one new version, then record them in the log; returns row counts."""
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        version = version or self.new_version()
         partition_by = partition_by or {}
         counts: dict[str, int] = {}
         for name, df in tables.items():
@@ -71,17 +79,17 @@ class TableStore:
             if partition_by.get(name):
                 w = w.partitionBy(*partition_by[name])
             w.parquet(path)
-            counts[name] = self.spark.read.parquet(path).count()
+            counts[name] = self.spark.read.schema(df.schema).parquet(path).count()
         log_rows = [(name, version, counts[name]) for name in tables]
-        self.spark.createDataFrame(log_rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_commits"
-        )
+        self.spark.createDataFrame(log_rows, _LOG_SCHEMA).coalesce(1).write.parquet(f"{self.root}/_commits/{version}")
         return counts
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """The current version of ``name`` with columns in ``schema`` order."""
-        cur = self.current(name)
-        if cur is None:
-            raise FileNotFoundError(f"no committed version of {name} under {self.root}")
-        df = self.spark.read.schema(schema).parquet(self._path(name, cur[0]))
+    def read(self, name: str, schema: T.StructType, version: str | None = None) -> DataFrame:
+        """The current or the given version of ``name`` with columns in ``schema`` order."""
+        if version is None:
+            cur = self.current(name)
+            if cur is None:
+                raise FileNotFoundError(f"no committed version of {name} under {self.root}")
+            version = cur[0]
+        df = self.spark.read.schema(schema).parquet(self._path(name, version))
         return df.select(*schema.fieldNames())

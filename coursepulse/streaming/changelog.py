@@ -37,13 +37,11 @@ class ChangeLog:
         batch.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
             f"{self.root}/changes/batch_id={batch_id}/attempt={attempt}"
         )
-        self.spark.createDataFrame([(batch_id, attempt)], _MARKS).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_batches"
-        )
+        self.spark.createDataFrame([(batch_id, attempt)], _MARKS).coalesce(1).write.parquet(f"{self.root}/_batches/{batch_id}-{attempt}")
 
     def current(self) -> DataFrame:
         """The latest committed row of every key."""
-        marks = self.spark.read.schema(_MARKS).parquet(f"{self.root}/_batches")
+        marks = self.spark.read.schema(_MARKS).option("recursiveFileLookup", True).parquet(f"{self.root}/_batches")
         chosen = marks.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
         schema = T.StructType(list(self.schema.fields) + list(_MARKS.fields))
         changes = self.spark.read.schema(schema).parquet(f"{self.root}/changes")

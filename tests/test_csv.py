@@ -38,3 +38,19 @@ def test_malformed_number_fails(spark):
         f.write("code_module,code_presentation,length_days\nAAA,2013J,long\n")
     with pytest.raises(Exception):
         read_csv_table(spark, path, "courses").collect()
+
+
+def test_quoted_empty_field_is_text_and_empty_field_is_null(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "courses.csv")
+    with open(path, "w") as f:
+        f.write('code_module,code_presentation,length_days\n"",2013J,200\n,2014B,240\n')
+    rows = {r.code_presentation: r.code_module for r in read_csv_table(spark, path, "courses").collect()}
+    assert rows == {"2013J": "", "2014B": None}
+
+
+def test_short_row_fails_even_if_its_missing_field_is_not_read(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "courses.csv")
+    with open(path, "w") as f:
+        f.write("code_module,code_presentation,length_days\nAAA,2013J\n")
+    with pytest.raises(Exception):
+        read_csv_table(spark, path, "courses").select("code_module").collect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -185,3 +186,16 @@ def test_refresh_failing_on_a_click_row_keeps_previous_tables(spark, raw):
     with pytest.raises(LoadRejected, match="NULL vle_interactions sum_click: 1 rows"):
         loading.full_refresh_load(spark, raw.replace(student_vle=vle), s)
     assert {n: rows_of(s.read(n, TYPED_SCHEMAS[n])) for n in TYPED_SCHEMAS} == before
+
+
+def test_loads_that_run_together_all_succeed(spark, raw):
+    s, t = store(spark), stage_all(raw).as_dict()
+    with ThreadPoolExecutor(len(t)) as pool:
+        loads = {n: pool.submit(loading.load_table, spark, raw, s, n) for n in t}
+        for name, load in loads.items():
+            assert rows_of(load.result()) == rows_of(t[name])
+
+
+def test_empty_click_log_is_stored_as_an_empty_table(spark, raw):
+    empty = raw.replace(student_vle=raw.student_vle.limit(0))
+    assert loading.load_table(spark, empty, store(spark), "vle_interactions").count() == 0
