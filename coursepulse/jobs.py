@@ -384,3 +384,18 @@ def learner_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def risk_threshold_search(spark: SparkSession, source_dir: str) -> DataFrame:
     return modeling.risk_threshold_search(_tables(spark, source_dir))
+
+
+# --- assessments and materials over all runs ----------------------------------
+
+def assessment_difficulty(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assessment.assessment_difficulty(_tables(spark, source_dir))
+
+
+def repeat_attempt_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outcomes.repeat_attempt_outcomes(_tables(spark, source_dir).registrations)
+
+
+def material_type_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    materials = spark.read.parquet(f"{source_dir.rstrip('/')}/vle_material.parquet")
+    return activity.material_type_engagement(_tables(spark, source_dir), materials)

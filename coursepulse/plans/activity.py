@@ -135,3 +135,34 @@ def approx_click_quantiles(vle: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.col("q")[1].cast("bigint").alias("p50"),
         F.col("q")[2].cast("bigint").alias("p75"),
     )
+
+
+def material_type_engagement(t: Tables, materials: DataFrame) -> DataFrame:
+    """Clicks, learners and completion per kind of learning material in each course run.
+
+    ``materials(id_site, activity_type)`` names the kind; clicks on unlisted materials form a NULL
+    kind.  The click log is summed per learner and material before anything is joined.
+    """
+    clicks = t.vle_interactions.groupBy(*COURSE, "id_site", "id_student").agg(F.sum("sum_click").alias("clicks"))
+    kinds = materials.select("id_site", "activity_type")
+    per_learner = clicks.join(kinds, "id_site", "left").groupBy(*COURSE, "activity_type", "id_student").agg(F.sum("clicks").alias("clicks"))
+    sites = clicks.select(*COURSE, "id_site").distinct().join(kinds, "id_site", "left")
+    sites = sites.groupBy(*COURSE, "activity_type").agg(F.count(F.lit(1)).alias("materials"))
+    registered = t.registrations.select(*COURSE, "id_student", F.lit(1).alias("registered"), "final_result")
+    totals = (
+        per_learner.join(registered, [*COURSE, "id_student"], "left")
+        .groupBy(*COURSE, "activity_type")
+        .agg(
+            F.sum("clicks").cast("bigint").alias("total_clicks"),
+            F.count(F.lit(1)).alias("learners"),
+            F.count("registered").alias("registered_learners"),
+            F.count(F.when(F.col("final_result").isin("Pass", "Distinction"), 1)).alias("completed"),
+        )
+    )
+    same = [totals[c] == sites[c] for c in COURSE] + [totals["activity_type"].eqNullSafe(sites["activity_type"])]
+    run = Window.partitionBy(*(totals[c] for c in COURSE))
+    return totals.join(sites, same).select(
+        *(totals[c] for c in COURSE), totals["activity_type"], "materials", "total_clicks",
+        percent_r1("total_clicks", F.sum("total_clicks").over(run)).alias("pct_of_clicks"),
+        "learners", "registered_learners", percent_r1("completed", "registered_learners").alias("pct_completed"),
+    )

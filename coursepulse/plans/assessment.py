@@ -18,9 +18,7 @@ from coursepulse.sources.staging import Tables
 
 def submissions_with_assessment(t: Tables) -> DataFrame:
     """Submissions with their assessment's run, type, due day and weight."""
-    a = (
-        t.assessments.select("id_assessment", *COURSE, "assessment_type", "date_due", "weight")
-    )
+    a = t.assessments.select("id_assessment", *COURSE, "assessment_type", "date_due", "weight")
     return t.student_assessments.join(a, "id_assessment", "inner")
 
 
@@ -89,3 +87,46 @@ def score_distribution(t: Tables) -> DataFrame:
         *COURSE, "assessment_type", "band", "submissions",
         percent_r1("submissions", total).alias("pct_of_type"),
     )
+
+
+def assessment_difficulty(t: Tables, days: int = 28) -> DataFrame:
+    """Score spread per assessment, and how many of those enrolled on its due day withdraw within ``days``.
+
+    Withdrawals are counted per run and due day, so assessments due together share them.
+    Without a due day they are NULL.
+    """
+    # Whole hundredths keep the sums exact: the variance is (n * sum of squares - sum squared) / n squared.
+    cents = (F.col("score") * 100).cast("decimal(19,0)")
+    n, total, squares = F.col("scored").cast("decimal(19,0)"), F.col("total"), F.col("squares")
+    spread = F.sqrt((n * squares - total * total).cast("double")) / (F.col("scored") * 100)
+    scores = t.student_assessments.groupBy("id_assessment").agg(
+        F.count("score").alias("scored"),
+        F.sum(cents).cast("decimal(19,0)").alias("total"),
+        F.sum(cents * cents).cast("decimal(19,0)").alias("squares"),
+    )
+    due = t.assessments.where("date_due is not null").select(*COURSE, "date_due").distinct()
+    left = t.registrations.groupBy(*COURSE, "date_unregistration").agg(F.count(F.lit(1)).alias("n"))
+    gone = F.col("date_unregistration")
+    exits = (
+        due.join(left, COURSE)
+        .where(gone.isNull() | (gone > F.col("date_due")))
+        .groupBy(*COURSE, "date_due")
+        .agg(
+            F.sum("n").alias("enrolled"),
+            F.sum(F.when(gone <= F.col("date_due") + days, F.col("n")).otherwise(0)).alias("withdrew"),
+        )
+    )
+    known = F.col("date_due").isNotNull()
+    return (
+        t.assessments.join(scores, "id_assessment", "left")
+        .join(exits, [*COURSE, "date_due"], "left")
+        .select(
+            "id_assessment", *COURSE, "assessment_type", "date_due",
+            F.coalesce("scored", F.lit(0)).cast("bigint").alias("scored"),
+            ratio_r1(F.col("total"), F.col("scored") * 100).alias("avg_score"),
+            F.when(F.col("scored") > 0, spread).alias("score_stddev"),
+            F.when(known, F.coalesce("enrolled", F.lit(0))).cast("bigint").alias("enrolled_at_due"),
+            F.when(known, F.coalesce("withdrew", F.lit(0))).cast("bigint").alias("withdrew_after"),
+            percent_r1("withdrew", "enrolled").alias("pct_withdrew_after"),
+        )
+    )

@@ -90,3 +90,24 @@ def course_run_summary(t: Tables) -> DataFrame:
         z("interaction_rows"), z("total_clicks"), z("assessments"), z("submissions"),
         ratio_r1(F.col("s") * 100, F.col("scored") * 100).alias("avg_score"),
     )
+
+
+def repeat_attempt_outcomes(registrations: DataFrame) -> DataFrame:
+    """Final results of second attempts at a module against those of first attempts.
+
+    Presentation codes sort in the order of time.  Only the first two attempts of a learner count.
+    """
+    attempts = registrations.groupBy("code_module", "id_student").agg(
+        F.sort_array(F.collect_list(F.struct("code_presentation", "final_result"))).alias("a")
+    )
+    pairs = attempts.where(F.size("a") > 1).select(
+        "code_module",
+        F.col("a")[0]["final_result"].alias("first_result"),
+        F.col("a")[1]["final_result"].alias("second_result"),
+    )
+    counted = pairs.groupBy("code_module", "first_result", "second_result").agg(F.count(F.lit(1)).alias("learners"))
+    alike = Window.partitionBy("code_module", "first_result")
+    share = counted.withColumn("all", F.sum("learners").over(alike))
+    return share.select(
+        "code_module", "first_result", "second_result", "learners", percent_r1("learners", "all").alias("pct_of_first_result")
+    )
