@@ -86,7 +86,10 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 2000) -> tuple[list[st
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     rows = labelled.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang").where("text is not null and lang is not null")
-    ids = rows.select("doc_id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample_docs)
+    # Twice as many as needed are drawn before ranking, so no task ranks all documents of a common language.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("count") < 2_000_000 * sample_docs
+    drawn = rows.select("doc_id", "lang").join(rows.groupBy("lang").count(), "lang").where(draw)
+    ids = drawn.select("doc_id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample_docs)
     sample = rows.join(F.broadcast(ids.select("doc_id", "lang").distinct()), ["doc_id", "lang"], "left_semi")
     counted = sample.select("lang", "text").mapInArrow(_count, "lang string, context int, n long")
     table = counted.groupBy("lang", "context").agg(F.sum("n").alias("n")).toArrow()
