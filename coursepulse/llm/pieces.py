@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,10 @@ from coursepulse.llm.text import list_array, small_batches
 SPACE = "▁"
 
 #: Segments whose ids a worker remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+
+#: The segments that this worker has met, by vocabulary, for all its tasks.
+_MET: dict[str, dict[str, bytes]] = {}
 
 
 @dataclass
@@ -35,6 +39,7 @@ class Vocabulary:
     bytes_from: int
     size: int
     known: dict[str, bytes] = field(default_factory=dict, repr=False)
+    name: str = field(default_factory=lambda: uuid4().hex)
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.pieces), default=1)
@@ -46,6 +51,12 @@ class Vocabulary:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"known": {}}
 
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        if self.name not in _MET:
+            _MET.clear()
+        self.known = _MET.setdefault(self.name, {})
+
 
 def load_vocabulary(model_file: str) -> Vocabulary:
     """Read a SentencePiece model that has a piece for every byte."""
