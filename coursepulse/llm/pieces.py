@@ -9,6 +9,7 @@ needs the same.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -27,8 +28,8 @@ SPACE = "▁"
 #: Segments whose ids a worker remembers at a time.
 REMEMBERED = 1_000_000
 
-#: The segments that this worker has met, by vocabulary, for all its tasks.
-_MET: dict[str, dict[str, bytes]] = {}
+#: The segments that this worker has met and the tree of pieces, by vocabulary, for all its tasks.
+_MET: dict[str, tuple[dict[str, bytes], dict]] = {}
 
 
 @dataclass
@@ -44,18 +45,20 @@ class Vocabulary:
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.pieces), default=1)
         self.byte_score = 10 * min((s for s, _ in self.pieces.values()), default=0.0) - 10
+        self.endings = _endings(self.pieces)
         # Where no piece has a space after another character, or a line break, every path has a boundary there.
         closed = not any(" " in p.lstrip(" ") or "\n" in p for p in self.pieces)
         self.segments = re.compile(r"\n| *[^ \n]+| +" if closed else r"(?s).+")
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}}
+        return self.__dict__ | {"known": {}, "endings": {}}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
         if self.name not in _MET:
             _MET.clear()
-        self.known = _MET.setdefault(self.name, {})
+            _MET[self.name] = {}, _endings(self.pieces)
+        self.known, self.endings = _MET[self.name]
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
@@ -68,45 +71,71 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(pieces, model.piece_to_id("<0x00>"), model.get_piece_size())
 
 
+def _endings(pieces: dict[str, tuple[float, int]]) -> dict:
+    """The pieces as a tree read from their last character; the empty key holds the score and id."""
+    root: dict = {}
+    for piece, found in pieces.items():
+        node = root
+        for c in reversed(piece):
+            node = node.setdefault(c, {})
+        node[""] = found
+    return root
+
+
+def _common_boundary(backs: list[int], longest: int) -> int:
+    """The last place that the best paths to all of the last ``longest`` places go through."""
+    at = len(backs) - 1
+    live = set(range(max(0, at - longest + 1), at + 1))
+    while len(live) > 1:
+        if at in live:
+            live.remove(at)
+            live.add(backs[at])
+        at -= 1
+    return live.pop()
+
+
+def _path(backs: list[int], ids: list[tuple[int, ...]], end: int) -> list[int]:
+    """The ids of the best path from the first place to ``end``."""
+    steps = []
+    while end > 0:
+        steps.append(ids[end])
+        end = backs[end]
+    return [i for step in reversed(steps) for i in step]
+
+
 def best_pieces(text: Iterable[str], vocabulary: Vocabulary) -> Iterator[int]:
     """Ids of the segmentation with the highest total score; of equal ones, that with the longer last piece.
 
     A character that no piece covers is written as its UTF-8 bytes.
     """
-    pieces, longest = vocabulary.pieces, vocabulary.longest
-    recent = ""  # the characters that a piece ending here could have
-    done = at = 0
-    # For each place in play: score, the place before, the ids between, and the first place after the last final one.
-    paths: dict[int, tuple[float, int, tuple[int, ...], int]] = {0: (0.0, 0, (), 0)}
+    endings, longest = vocabulary.endings, vocabulary.longest
+    # By place since the last final boundary: the character before it, the best score, the place before and the ids between.
+    chars, scores, backs, ids = [""], [0.0], [0], [()]
+    look = 2 * longest
     for c in text:
-        at += 1
-        recent = (recent + c)[-longest:]
-        best = None
-        for size in range(len(recent), 0, -1):
-            found = pieces.get(recent[-size:])
-            if found and at - size >= done and (best is None or paths[at - size][0] + found[0] > best[0]):
-                best = (paths[at - size][0] + found[0], at - size, (found[1],))
-        if c not in pieces:
-            ids = tuple(vocabulary.bytes_from + b for b in c.encode("utf-8", "replace"))
-            score = paths[at - 1][0] + vocabulary.byte_score * len(ids)
-            best = max(best, (score, at - 1, ids)) if best else (score, at - 1, ids)
-        paths[at] = (*best, at if best[1] == done else paths[best[1]][3])
-        live = range(max(done, at - longest + 1), at + 1)
-        firsts = {paths[p][3] for p in live}
-        if len(firsts) == 1 and (first := firsts.pop()) > done:
-            yield from paths[first][2]
-            done = first
-            for p in [p for p in paths if p < done]:
-                del paths[p]
-            for p in range(done, at + 1):
-                before = paths[p][1]  # paths that avoid the final boundary have ended: nothing can follow them
-                paths[p] = (*paths[p][:3], p if p == done or before == done else paths[before][3] if before > done else -1)
-    rest = []
-    while at > done:
-        rest.append(paths[at][2])
-        at = paths[at][1]
-    for ids in reversed(rest):
-        yield from ids
+        chars.append(c)
+        at = start = len(scores)
+        best, back, between = -math.inf, at - 1, ()
+        node = endings
+        while start and (node := node.get(chars[start])):
+            start -= 1
+            if (found := node.get("")) and scores[start] + found[0] >= best:
+                best, back, between = scores[start] + found[0], start, (found[1],)
+        if c not in vocabulary.pieces:
+            spelled = tuple(vocabulary.bytes_from + b for b in c.encode("utf-8", "replace"))
+            score = scores[at - 1] + vocabulary.byte_score * len(spelled)
+            if score > best:
+                best, back, between = score, at - 1, spelled
+        scores.append(best)
+        backs.append(back)
+        ids.append(between)
+        if at >= look:
+            if final := _common_boundary(backs, longest):
+                yield from _path(backs, ids, final)
+                del chars[:final], scores[:final], ids[:final]
+                backs = [b - final for b in backs[final:]]
+            look = len(scores) + longest
+    yield from _path(backs, ids, len(scores) - 1)
 
 
 def encode(text: str, vocabulary: Vocabulary) -> np.ndarray:
@@ -119,7 +148,8 @@ def encode(text: str, vocabulary: Vocabulary) -> np.ndarray:
     for part in set(parts).difference(known):
         ids = np.fromiter(best_pieces(part, vocabulary), np.int32).tobytes()
         (known if len(part) <= 64 else rare)[part] = ids
-    return np.frombuffer(b"".join([known[p] if p in known else rare[p] for p in parts]), np.int32)
+    found = map(known.__getitem__, parts) if not rare else (known[p] if p in known else rare[p] for p in parts)
+    return np.frombuffer(b"".join(found), np.int32)
 
 
 def decoder(vocabulary: Vocabulary) -> list[bytes]:
