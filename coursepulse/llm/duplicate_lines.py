@@ -16,13 +16,13 @@ from coursepulse.llm.graph import connected_components, link_within_buckets
 from coursepulse.llm.shared import written
 
 
-def _segment(line: Column, size: Column, k: int, edits: int, shift: int) -> Column:
+def _segment(line: Column, size: Column, k: Column, edits: int, shift: Column) -> Column:
     """Key of the substring of ``line`` that could match segment ``k`` of a line of ``size`` characters."""
     short = F.floor(size / (edits + 1)).cast("int")
     longer = edits + 1 - F.pmod(size, F.lit(edits + 1))  # segments from this one on have one character more
-    start = F.lit(k) * short + F.greatest(F.lit(k) - longer, F.lit(0)) + shift + 1
-    length = short + (F.lit(k) >= longer).cast("int")
-    return F.xxhash64(F.lit(k), size, line.substr(start.cast("int"), length.cast("int")))
+    start = k * short + F.greatest(k - longer, F.lit(0)) + shift + 1
+    length = short + (k >= longer).cast("int")
+    return F.xxhash64(k, size, line.substr(start.cast("int"), length.cast("int")))
 
 
 def _lookups(edits: int) -> list[tuple[int, int, int]]:
@@ -39,6 +39,17 @@ def _lookups(edits: int) -> list[tuple[int, int, int]]:
     return found
 
 
+def _keys(lines: DataFrame, places: list[tuple[int, int, int]], edits: int) -> DataFrame:
+    """``bucket, id`` for every line and (length difference, segment, shift).
+
+    The places are rows, as one expression for all of them takes several times as long.
+    """
+    fields = ("less", "k", "shift")
+    each = F.array(*(F.struct(*(F.lit(v).alias(f) for v, f in zip(place, fields, strict=True))) for place in places))
+    key = _segment(F.col("line"), F.col("size") - F.col("less"), F.col("k"), edits, F.col("shift"))
+    return lines.select("line_id", "line", "size", F.inline(each)).select(key.alias("bucket"), F.col("line_id").alias("id"))
+
+
 def line_table(docs: DataFrame) -> DataFrame:
     """Every non-blank line of ``docs(doc_id, text)``: ``row_id, doc_id, position, line, line_id``."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -56,10 +67,8 @@ def near_line_groups(lines: DataFrame, max_edits: int = 2, min_chars: int = 40)
     A line shorter than ``min_chars`` has no near lines: there, two edits can change all it says.
     """
     long_lines = lines.select("line_id", "line", F.length("line").alias("size")).where(F.col("size") >= min_chars)
-    keys = [_segment(F.col("line"), F.col("size"), k, max_edits, 0) for k in range(max_edits + 1)]
-    filed = long_lines.select(F.explode(F.array(*keys)).alias("bucket"), F.col("line_id").alias("id"))
-    keys = [_segment(F.col("line"), F.col("size") - less, k, max_edits, shift) for less, k, shift in _lookups(max_edits)]
-    lookups = long_lines.select(F.explode(F.array(*keys)).alias("bucket"), F.col("line_id").alias("id"))
+    filed = _keys(long_lines, [(0, k, 0) for k in range(max_edits + 1)], max_edits)
+    lookups = _keys(long_lines, _lookups(max_edits), max_edits)
 
     def verify(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
