@@ -66,11 +66,25 @@ def null_if_marker(c: Column | str) -> Column:
     return F.nullif(_col(c), F.lit(MISSING_MARKER))
 
 
+#: Whole and decimal numbers as text; a cast alone would also take padded text.
+NUMBER_TEXT = {"int": r"^[+-]?\d+\z", "decimal(5,2)": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"}
+
+
+def number_or_null(c: Column | str, kind: str) -> Column:
+    """Text to a number of ``kind``; NULL where it is padded, malformed or out of range."""
+    return F.when(_col(c).rlike(NUMBER_TEXT[kind]), _col(c).try_cast(kind))
+
+
+def _strict(c: Column | str, kind: str) -> Column:
+    bad = F.raise_error(F.concat(F.lit(f"not a valid {kind}: "), _col(c))).cast(kind)
+    return F.coalesce(number_or_null(c, kind), F.when(_col(c).isNotNull(), bad))
+
+
 def strict_int(c: Column | str) -> Column:
-    """Text to int; bad text fails the query (ANSI cast)."""
-    return _col(c).cast("int")
+    """Text to int; other text, padded numbers included, fails the query in any session mode."""
+    return _strict(c, "int")
 
 
 def strict_decimal(c: Column | str) -> Column:
-    """Text to decimal(5,2), halves away from zero; bad text or overflow fails."""
-    return _col(c).cast("decimal(5,2)")
+    """Text to decimal(5,2), halves away from zero; other text or overflow fails the query."""
+    return _strict(c, "decimal(5,2)")

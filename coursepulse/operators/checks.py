@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.exact import count_if
+from coursepulse.functions.exact import count_if, number_or_null
 from coursepulse.schema import (
     FOREIGN_KEYS,
     MISSING_MARKER,
@@ -114,7 +114,7 @@ def foreign_key_orphans(t: Tables) -> DataFrame:
 
 def _bad_number(text: Column, kind: str) -> Column:
     target = "int" if kind == "int" else "decimal(5,2)"
-    return text.isNotNull() & (text != MISSING_MARKER) & text.try_cast(target).isNull()
+    return text.isNotNull() & (text != MISSING_MARKER) & number_or_null(text, target).isNull()
 
 
 def _text_sources(raw: RawTables) -> dict[str, DataFrame]:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from coursepulse.operators.checks import RULE_BROKEN, guard_rows, require_valid, row_level_rules
+from coursepulse.operators.checks import require_valid
 from coursepulse.schema import COURSE, TYPED_SCHEMAS, TYPED_TABLES
 from coursepulse.sources.raw import RawTables
 from coursepulse.sources.staging import Tables, stage_all
@@ -35,29 +35,15 @@ _DEPENDS = {
 
 
 def load_tables(spark: SparkSession, raw: RawTables, store: TableStore, names: Sequence[str], version: str | None = None) -> dict[str, int]:
-    """Check the typed rows of ``names``, then commit them as one version; nothing is published on a violation.
-
-    Tables with keys or number text are checked in one job before any
-    write.  Tables whose rules are all row-level (the click log) are
-    checked while they are written, so the largest input is read once: a
-    breaking row fails its write before anything is published, and only
-    then are its rule counts computed for the error.  Those tables are
-    written first, so a failure leaves no other table behind either.
+    """Check the typed rows of ``names`` in one job, then commit them as one version.
+
+    No file is written before every table has passed.  The check of the click
+    log is one aggregate over the columns that have rules.
     """
     t = stage_all(raw)
-    guarded = [n for n in names if row_level_rules(n)]
-    others = [n for n in names if n not in guarded]
-    require_valid(spark, t, raw, others)
+    require_valid(spark, t, raw, names)
     tables = t.as_dict()
-    writes = {n: guard_rows(tables[n], n, tables) for n in guarded}
-    writes.update({n: tables[n] for n in others})
-    try:
-        return store.commit(writes, {n: PARTITIONING[n] for n in names if n in PARTITIONING}, version)
-    except Exception as err:
-        if RULE_BROKEN not in str(err):
-            raise
-        require_valid(spark, t, raw, guarded)
-        raise
+    return store.commit({n: tables[n] for n in names}, {n: PARTITIONING[n] for n in names if n in PARTITIONING}, version)
 
 
 def load_table(spark: SparkSession, raw: RawTables, store: TableStore, name: str) -> DataFrame:

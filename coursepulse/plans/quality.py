@@ -6,6 +6,8 @@ These report and never fail; the loaders' own rules live in
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,27 +87,35 @@ def submissions_without_enrolment(t: Tables) -> DataFrame:
     )
 
 
+def _column_profile(df: DataFrame, table: str, column: str, is_text: bool) -> DataFrame:
+    """The profile row of one column, from its distinct values and their counts."""
+    value = F.col("value")
+    missing = value.isNull() | (value == MISSING_MARKER) if is_text else value.isNull()
+    length = F.length("value") if is_text else F.lit(None).cast("int")
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+    return df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.lit(table).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        total("n").alias("rows"),
+        total(F.when(missing, F.col("n"))).alias("missing"),
+        F.count("value").cast("bigint").alias("distinct_values"),
+        F.min(length).alias("min_length"),
+        F.max(length).alias("max_length"),
+    )
+
+
 def table_profile(raw: RawTables) -> DataFrame:
-    """Per raw column: rows, missing (NULL or '?' text), distinct non-NULL values, text lengths."""
-    parts = []
-    for name, df in raw.as_dict().items():
-        text_cols = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
-        long = unpivot_columns(df, [], df.columns, "column_name", "value")
-        long = long.withColumn("is_text", F.col("column_name").isin(*text_cols) if text_cols else F.lit(False))
-        # Distinct values per column: dedupe (column, value) first, map-side.
-        per_value = long.groupBy("column_name", "is_text", "value").agg(F.count(F.lit(1)).alias("n"))
-        prof = per_value.groupBy("column_name", "is_text").agg(
-            F.sum("n").cast("bigint").alias("rows"),
-            F.sum(F.when(F.col("value").isNull() | (F.col("is_text") & (F.col("value") == MISSING_MARKER)), F.col("n")).otherwise(0)).cast("bigint").alias("missing"),
-            F.count("value").cast("bigint").alias("distinct_values"),
-            F.min(F.when(F.col("is_text"), F.length("value"))).cast("int").alias("min_length"),
-            F.max(F.when(F.col("is_text"), F.length("value"))).cast("int").alias("max_length"),
-        )
-        parts.append(prof.select(F.lit(name).alias("table_name"), "column_name", "rows", "missing", "distinct_values", "min_length", "max_length"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per raw column: rows, missing (NULL or '?' text), distinct non-NULL values, text lengths.
+
+    Each column is counted on its own, so the scans read every column once and
+    an empty table still has a row per column.
+    """
+    parts = [
+        _column_profile(df, name, field.name, field.dataType.typeName() == "string")
+        for name, df in raw.as_dict().items()
+        for field in df.schema.fields
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def demographic_conflicts(student_info: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
@@ -78,6 +79,22 @@ def test_rejects_bad_number_text(spark, raw):
     _rejected(spark, raw, "assessments", assessment_raw=a)
 
 
+@pytest.mark.parametrize("text", [" 12 ", "12\n", "1 2", "", "12.5"])
+def test_rejects_padded_and_malformed_whole_numbers(spark, raw, text):
+    row = spark.createDataFrame([("DDD", "2013J", 10, "TMA", text, "20")], RAW_SCHEMAS["assessment_raw"])
+    _rejected(spark, raw, "assessments", assessment_raw=row)
+    with pytest.raises(Exception, match="not a valid int"):
+        stage_all(raw.replace(assessment_raw=row)).assessments.collect()
+
+
+def test_no_file_is_written_when_a_click_row_breaks_a_rule(spark, raw):
+    clicks = spark.createDataFrame([("DDD", "1999B", 1, 1, 1, 1)], RAW_SCHEMAS["student_vle"])
+    folder = tempfile.mkdtemp(prefix="store-")
+    with pytest.raises(LoadRejected):
+        loading.full_refresh_load(spark, raw.replace(student_vle=clicks), TableStore(spark, folder))
+    assert os.listdir(folder) == []
+
+
 def test_rejects_wide_gender(spark, raw):
     info = raw.student_info.withColumn("gender", F.lit("XY"))
     _rejected(spark, raw, "students", student_info=info)
