@@ -70,15 +70,15 @@ def funnel_first_assessment(t: Tables) -> DataFrame:
     )
 
 
+def last_active_days(vle: DataFrame) -> DataFrame:
+    """The last day with an interaction per learner and run, so that later joins meet no single clicks."""
+    return vle.groupBy(*ENROL).agg(F.max("activity_date").alias("last_day"))
+
+
 def funnel_midpoint(t: Tables) -> DataFrame:
     """Learners with an interaction row on or after their run's midpoint day, registered or not."""
-    mid = midpoint_day(t.courses)
-    return (
-        t.vle_interactions.join(mid, COURSE, "inner")
-        .where(F.col("activity_date") >= F.col("midpoint"))
-        .select(*COURSE, "id_student")
-        .distinct()
-    )
+    last = last_active_days(t.vle_interactions).join(midpoint_day(t.courses), COURSE, "inner")
+    return last.where(F.col("last_day") >= F.col("midpoint")).select(*COURSE, "id_student")
 
 
 def funnel_completed(registrations: DataFrame) -> DataFrame:
@@ -92,12 +92,10 @@ def stage_counts(t: Tables) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("s1"),
         count_if(F.col("final_result").isin(*COMPLETED_RESULTS)).alias("s5"),
     )
-    mid = midpoint_day(t.courses)
     per_enrol = (
-        t.vle_interactions.select(*ENROL, "activity_date")
-        .join(mid, COURSE, "left")
-        .groupBy(*ENROL)
-        .agg(F.max(F.col("activity_date") >= F.col("midpoint")).alias("past_mid"))
+        last_active_days(t.vle_interactions)
+        .join(midpoint_day(t.courses), COURSE, "left")
+        .select(*ENROL, (F.col("last_day") >= F.col("midpoint")).alias("past_mid"))
     )
     registered = t.registrations.select(*ENROL).withColumn("is_registered", F.lit(True))
     vle_counts = (
