@@ -26,8 +26,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Cut lines that earlier documents have; whole copies stay for the next stage."""
-    return _recounted(duplicate_lines.remove_duplicate_lines(docs))
+    """Cut lines that earlier documents have, and drop documents that have no other lines."""
+    return _recounted(duplicate_lines.remove_duplicate_lines(docs)).where(F.trim("text") != "")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

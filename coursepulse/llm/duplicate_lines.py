@@ -117,13 +117,12 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 40) ->
     )
 
 
-def remove_duplicate_lines(docs: DataFrame, max_lost: float = 0.5, **options) -> DataFrame:
+def remove_duplicate_lines(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without the lines that an earlier document repeats, all other columns unchanged.
 
-    A document that would lose more than ``max_lost`` of its lines is a copy
-    as a whole.  It is left as it is, for a document-level step to judge.
+    This holds for every document, however many of its lines repeat; a whole copy is left with an empty text.
     """
-    cuts = duplicate_lines(docs, **options).where((F.col("n_removed") > 0) & (F.col("n_removed") <= max_lost * F.col("n_lines")))
+    cuts = duplicate_lines(docs, **options).where("n_removed > 0")
     cuts = cuts.select(F.col("row_id").alias("_row"), F.col("removed").alias("_removed"))
     key = F.xxhash64(docs["doc_id"].cast("long"), docs["text"].cast("string"))
     kept = F.filter(F.split(docs["text"], "\n"), lambda line, at: ~F.array_contains("_removed", at))

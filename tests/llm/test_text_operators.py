@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from coursepulse.llm import (
     duplicate_lines,
     exact_search,
@@ -151,10 +152,17 @@ def test_lines_within_two_edits_are_repeats(spark, no_docs):
     got = {r.doc_id: (r.n_lines, r.removed) for r in duplicate_lines.duplicate_lines(docs).collect()}
     assert got == {1: (2, []), 2: (3, [0, 2]), 3: (2, [0]), 4: (0, []), 5: (0, [])}
     left = {r.doc_id: r.text for r in duplicate_lines.remove_duplicate_lines(docs).collect()}
-    assert left == {1: rows[0][1], 2: rows[1][1], 3: "shart", 4: None, 5: ""}
+    assert left == {1: rows[0][1], 2: f"\n{far}", 3: "shart", 4: None, 5: ""}
     assert duplicate_lines.duplicate_lines(no_docs).collect() == []
 
 
+def test_repeated_lines_go_however_many_a_document_has(spark):
+    rows = [(1, "first line\nsecond line\nthird"), (2, "first line\nown words\nsecond line"), (3, "third\nsecond line")]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)
+    assert {r.doc_id: r.text for r in duplicate_lines.remove_duplicate_lines(docs).collect()} == {1: rows[0][1], 2: "own words", 3: ""}
+    assert {r.doc_id for r in corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()} == {1, 2}
+
+
 def test_search_matches_all_products(spark):
     r = np.random.default_rng(3)
     vectors = [(int(i), v.tolist()) for i, v in enumerate(r.integers(-50, 50, (400, 8)))]
