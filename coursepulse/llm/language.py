@@ -24,6 +24,13 @@ ORDER, KINDS = 2, 64
 
 UNKNOWN = "und"
 
+#: A text is in a language if it takes at most this many times the bits of the language's training texts, and
+#: chance gets this many standard deviations on top, which matters for short texts.
+MOST_BITS, CHANCE = 2.0, 6.0
+
+#: The languages, a column of code lengths for each, and the mean and standard deviation of the bits per byte of its training texts.
+Model = tuple[list[str], np.ndarray, np.ndarray]
+
 
 def _kinds() -> np.ndarray:
     kinds = np.empty(256, np.uint32)
@@ -77,12 +84,12 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
     return -np.log2(shorter).ravel()
 
 
-def fit_languages(labelled: DataFrame, sample_docs: int = 2000) -> tuple[list[str], np.ndarray]:
+def fit_languages(labelled: DataFrame, sample_docs: int = 2000) -> Model:
     """Code lengths per language from ``labelled(doc_id, text, lang)``.
 
     Counts come from at most ``sample_docs`` whole documents of each language, chosen by a
     hash of their ids.  Rows without text or label are left out.  Returns the
-    languages in order and a table with one column per language.
+    languages in order, a table with one column per language, and the usual bits per byte.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     rows = labelled.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang").where("text is not null and lang is not null")
@@ -96,22 +103,43 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 2000) -> tuple[list[st
     labels, contexts, n = (table[c].to_numpy(zero_copy_only=False) for c in ("lang", "context", "n"))
     languages = sorted(set(labels.tolist()))
     lengths = np.empty((KINDS ** (ORDER + 1), len(languages)), np.float32)
+    usual = np.zeros((2, len(languages)))
     for k, lang in enumerate(languages):
         own = labels == lang
         lengths[:, k] = code_lengths(np.bincount(contexts[own], n[own], KINDS ** (ORDER + 1)))
-    return languages, lengths
+        bits = lengths[contexts[own], k].astype(np.float64)
+        mean = np.average(bits, weights=n[own])
+        usual[:, k] = mean, np.sqrt(np.average((bits - mean) ** 2, weights=n[own]))
+    return languages, lengths, usual
+
+
+def _bits(text: str, lengths: np.ndarray) -> tuple[int, np.ndarray]:
+    """Bytes of the text, and its length in bits under each language."""
+    keys, bits = _contexts(text), np.zeros(lengths.shape[1])
+    for start in range(0, len(keys), 1 << 16):
+        bits += lengths[keys[start : start + (1 << 16)]].sum(axis=0, dtype=np.float64)
+    return len(keys), bits
 
 
 def _identify(text: str | None, languages: list[str], lengths: np.ndarray) -> tuple[str, float]:
     if not text or not languages or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
-    keys, bits = _contexts(text), np.zeros(len(languages))
-    for start in range(0, len(keys), 1 << 16):
-        bits += lengths[keys[start : start + (1 << 16)]].sum(axis=0, dtype=np.float64)
+    _, bits = _bits(text, lengths)
     best = int(bits.argmin())
     return languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
 
 
+def _recognised(text: str | None, model: Model) -> bool:
+    languages, lengths, (mean, deviation) = model
+    if not text or not any(map(str.isalpha, text)):
+        return False
+    if not languages:
+        return True
+    size, bits = _bits(text, lengths)
+    best = int(bits.argmin())
+    return bool(bits[best] <= MOST_BITS * mean[best] * size + CHANCE * deviation[best] * size**0.5)
+
+
 def _predict(languages: list[str], lengths: np.ndarray):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -124,7 +152,7 @@ def _predict(languages: list[str], lengths: np.ndarray):
     return run
 
 
-def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
+def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
     """One row per row of ``docs(doc_id, text)``: ``doc_id, lang_pred, score``.
 
     ``score`` is the share of the winning language if all were equally likely
@@ -133,17 +161,21 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) ->
     first language in alphabetical order.  Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_predict(*model), "doc_id long, lang_pred string, score double")
+    return texts.mapInArrow(_predict(*model[:2]), "doc_id long, lang_pred string, score double")
+
 
+def drop_unidentified(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` without the rows that are in none of the model's languages, all columns unchanged.
 
-def drop_unidentified(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """``docs`` without the rows that have no recognisable language, all columns unchanged."""
-    languages, lengths = model
+    These are texts without a letter, and texts that even the best language codes
+    in far more bits per byte than its training texts, such as other languages or random
+    letters.  When no language was learned, every text with a letter stays.
+    """
     at = docs.columns.index("text")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            known = [_identify(text, languages, lengths)[0] != UNKNOWN for text in batch.column(at).to_pylist()]
+            known = [_recognised(text, model) for text in batch.column(at).to_pylist()]
             yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

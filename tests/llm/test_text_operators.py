@@ -239,6 +239,18 @@ def test_languages_are_told_apart(spark, docs, no_docs):
     assert language.identify_languages(no_docs, model).collect() == []
 
 
+def test_texts_in_no_learned_language_are_dropped(spark):
+    def text(seed, letters):
+        r = random.Random(seed)
+        return " ".join("".join(r.choices(letters, k=5)) for _ in range(30))
+
+    schema = "doc_id long, text string, lang string"
+    clean = spark.createDataFrame([(k, text(k, "abcd"), "xx") for k in range(20)], schema)
+    new = spark.createDataFrame([(1, text(101, "abcd"), None), (2, text(102, "stuvwxyz"), None), (3, "12 - 3", None)], schema)
+    assert [r.doc_id for r in language.drop_unidentified(new, language.fit_languages(clean)).collect()] == [1]
+    assert {r.doc_id for r in language.drop_unidentified(new, language.fit_languages(new)).collect()} == {1, 2}
+
+
 def test_pseudonyms_keep_format_and_links(spark, no_docs):
     values = ["4111 1111 1111 1111", "+1 (212) 555-0199", "1984-02-29", "10.0.0.1", "ann.lee@example.org", "123-45-6789"]
     rows = [(k, f"Say {v}, twice {v}.") for k, v in enumerate(values)] + [(6, "v1.2 in 1789-07-14 of 2024-13-01 is 42"), (7, None), (8, "")]
