@@ -1,10 +1,20 @@
-"""Lines that repeat across documents, exactly or with a few edits.
+"""Lines that repeat across documents, exactly or nearly.
 
-Two lines within ``max_edits`` edits must agree in one of ``max_edits + 1``
-segments, moved by a few places at most.  So every line is filed under its segments, by
-length, and looks up those of its own substrings that could match a segment
-of a line as long or slightly shorter.  Lines that meet are confirmed by a banded
-edit distance.  Everything runs as built-in expressions.
+How much two near lines may differ grows with the shorter one:
+
+* from 10 characters on by one edit, from 40 on by two,
+* from 12 words on by whole words, about one in ten (``WORD_BANDS``).
+
+Lines that meet in one of these ways are compared in full:
+
+* Short lines one edit apart are equal once the right character is left out of either.
+* Lines within two edits agree in one of three segments, moved by a few places at most.  So every
+  line is filed under its segments, by length, and looks up those of its own substrings that
+  could match a segment of a line as long or slightly shorter.
+* A line is also filed under runs of its words.  With fewer changed words than runs, one
+  run is whole and has moved by no more words than there are runs before it.
+
+Everything runs as built-in expressions.
 """
 
 from __future__ import annotations
@@ -15,6 +25,12 @@ from pyspark.sql import functions as F
 from coursepulse.llm.graph import connected_components, link_within_buckets
 from coursepulse.llm.shared import written
 
+#: Characters from which on a line has near lines at all, and from which on they may differ by ``EDITS`` edits.
+SHORT, LONG, EDITS = 10, 40, 2
+
+#: (first, last, run): lines of this many words are filed under runs of ``run`` words, and may differ in one word less than they have runs.
+WORD_BANDS = [(12, 23, 6), (24, 39, 8), (40, None, 10)]
+
 
 def _segment(line: Column, size: Column, k: Column, edits: int, shift: Column) -> Column:
     """Key of the substring of ``line`` that could match segment ``k`` of a line of ``size`` characters."""
@@ -61,26 +77,73 @@ def line_table(docs: DataFrame) -> DataFrame:
     )
 
 
-def near_line_groups(lines: DataFrame, max_edits: int = 2, min_chars: int = 40) -> DataFrame:
-    """Groups of different lines within ``max_edits`` edits of one another: ``line_id, group_id``.
+def _without_one(lines: DataFrame) -> DataFrame:
+    """``bucket, id`` for every short line as it is and without each of its characters."""
+    short = lines.where(F.col("size").between(SHORT, LONG)).select("line_id", "line", F.explode(F.sequence(F.lit(1), F.col("size") + 1)).alias("at"))
+    rest = F.concat(F.col("line").substr(F.lit(1), F.col("at") - 1), F.expr("substring(line, at + 1)"))
+    return short.select(F.xxhash64(F.lit("short"), rest).alias("bucket"), F.col("line_id").alias("id"))
+
+
+def _allowed_words(words: Column) -> Column:
+    """How many words may differ if the shorter line has ``words`` words."""
+    allowed = F.lit(0)
+    for first, _, run in WORD_BANDS:
+        allowed = F.when(words >= first, F.floor(words / run).cast("int") - 1).otherwise(allowed)
+    return allowed
+
+
+def _word_runs(lines: DataFrame, lookups: bool) -> DataFrame:
+    """``bucket, id`` for the runs of words that a line is filed under, or for all that it looks up."""
+    found = None
+    for first, last, run in WORD_BANDS:
+        # A line with a few more words than the band can still be near one of its lines.
+        band = F.col("words") >= first
+        if last:
+            band &= F.col("words") <= (last + last // run - 1 if lookups else last)
+        start = F.sequence(F.lit(0), F.col("words") - run, F.lit(1 if lookups else run))
+        placed = lines.where(band).select("line_id", "line", F.explode(start).alias("start"))
+        if lookups:
+            nearest = F.floor((F.col("start") + run // 2) / run)
+            placed = placed.where(F.abs(F.col("start") - nearest * run) <= nearest)
+        words = F.expr(f"substring_index(substring_index(line, ' ', start + {run}), ' ', -{run})")
+        keys = placed.select(F.xxhash64(F.lit("words"), F.lit(run), words).alias("bucket"), F.col("line_id").alias("id"))
+        found = keys if found is None else found.union(keys)
+    return found
+
+
+def _word_codes(line: Column) -> Column:
+    """``line`` with one character for each word, so that an edit is a changed word; two words share one by a chance of one in a million."""
+    code = F.transform(F.split(line, " "), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(1 << 20)) + (1 << 16)), 8, "0"))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-32")
+
+
+def near_line_groups(lines: DataFrame) -> DataFrame:
+    """Groups of different lines that are near one another: ``line_id, group_id``.
 
-    A line shorter than ``min_chars`` has no near lines: there, two edits can change all it says.
+    A line of less than ``SHORT`` characters has no near lines: there, one edit can change all it says.
     """
-    long_lines = lines.select("line_id", "line", F.length("line").alias("size")).where(F.col("size") >= min_chars)
-    filed = _keys(long_lines, [(0, k, 0) for k in range(max_edits + 1)], max_edits)
-    lookups = _keys(long_lines, _lookups(max_edits), max_edits)
+    words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    sized = lines.select("line_id", "line", F.length("line").alias("size"), words.alias("words")).where(F.col("size") >= SHORT)
+    long_lines, short = sized.where(F.col("size") >= LONG), _without_one(sized)
+    filed = _keys(long_lines, [(0, k, 0) for k in range(EDITS + 1)], EDITS).union(short).union(_word_runs(sized, lookups=False))
+    lookups = _keys(long_lines, _lookups(EDITS), EDITS).union(short).union(_word_runs(sized, lookups=True))
 
     def verify(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-        texts = written(long_lines.select("line_id", "line").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"]))
-        distance = F.levenshtein("la", "lb", max_edits)
-        return pairs.join(texts.toDF("a", "la"), "a").join(texts.toDF("b", "lb"), "b").where(distance >= 0).select("a", "b")
+        texts = sized.join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
+        texts = written(texts.select("line_id", "line", "size", "words", F.when(F.col("words") >= WORD_BANDS[0][0], _word_codes(F.col("line"))).alias("codes")))
+        edits = F.levenshtein("la", "lb", EDITS)
+        few = (edits >= 0) & (edits <= F.when(F.least("sa", "sb") < LONG, 1).otherwise(EDITS))
+        allowed = _allowed_words(F.least("wa", "wb"))
+        alike = (allowed > 0) & (F.abs(F.col("wa") - F.col("wb")) <= allowed) & (F.levenshtein("ca", "cb") <= allowed)
+        both = pairs.join(texts.toDF("a", "la", "sa", "wa", "ca"), "a").join(texts.toDF("b", "lb", "sb", "wb", "cb"), "b")
+        return both.where(few | F.coalesce(alike, F.lit(False))).select("a", "b")
 
     links = link_within_buckets(filed, verify, lookups)
     return connected_components(links).select(F.col("id").alias("line_id"), F.col("component").alias("group_id"))
 
 
-def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 40) -> DataFrame:
+def duplicate_lines(docs: DataFrame) -> DataFrame:
     """The lines of each document that an earlier one repeats.
 
     Returns one row per distinct row of ``docs(doc_id, text)``: ``row_id, doc_id, n_lines,
@@ -91,7 +154,7 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 40) ->
     columns are ignored.
     """
     lines = line_table(docs)
-    near = near_line_groups(lines, max_edits, min_chars)
+    near = near_line_groups(lines)
     placed = lines.select("row_id", "doc_id", "position", "line_id")
     first = F.min(F.struct("doc_id", "row_id", "position"))
     repeated = written(placed.groupBy("line_id").agg(first.alias("first"), F.count("*").alias("n")).join(near, "line_id", "left"))
@@ -117,12 +180,12 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 40) ->
     )
 
 
-def remove_duplicate_lines(docs: DataFrame, **options) -> DataFrame:
+def remove_duplicate_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that an earlier document repeats, all other columns unchanged.
 
     This holds for every document, however many of its lines repeat; a whole copy is left with an empty text.
     """
-    cuts = duplicate_lines(docs, **options).where("n_removed > 0")
+    cuts = duplicate_lines(docs).where("n_removed > 0")
     cuts = cuts.select(F.col("row_id").alias("_row"), F.col("removed").alias("_removed"))
     key = F.xxhash64(docs["doc_id"].cast("long"), docs["text"].cast("string"))
     kept = F.filter(F.split(docs["text"], "\n"), lambda line, at: ~F.array_contains("_removed", at))

@@ -156,6 +156,22 @@ def test_lines_within_two_edits_are_repeats(spark, no_docs):
     assert duplicate_lines.duplicate_lines(no_docs).collect() == []
 
 
+def test_near_lines_may_differ_more_the_longer_they_are(spark):
+    r = random.Random(5)
+    words = ["".join(r.choices("abcdefgh", k=6)) for _ in range(135)]
+    lines = ["(c) 2023 Example", "(c) 2024 Example", "(c) 1987 Example"]
+    for size, changes in ((12, 1), (24, 2), (39, 3), (65, 5), (135, 12)):
+        for n in (changes, changes + 1):
+            own = [f"{size}{n}{w}" for w in words[:size]]
+            spread = [k * size // n for k in range(n)]
+            other = [w for k, w in enumerate(own) if k not in spread[1::2]]
+            other = [f"new {w}" if w == own[0] and n > 2 else "changed" if w in [own[k] for k in spread[::2]] else w for w in other]
+            lines += [" ".join(own), " ".join(other)]
+    docs = spark.createDataFrame([(k, t, "x", 1) for k, t in enumerate(lines)], SCHEMA)
+    got = {x.doc_id for x in duplicate_lines.duplicate_lines(docs).where("n_removed > 0").collect()}
+    assert got == {1, *range(4, len(lines), 4)}
+
+
 def test_repeated_lines_go_however_many_a_document_has(spark):
     rows = [(1, "first line\nsecond line\nthird"), (2, "first line\nown words\nsecond line"), (3, "third\nsecond line")]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)
