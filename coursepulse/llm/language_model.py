@@ -1,6 +1,6 @@
-"""Word bigram model with interpolated modified Kneser-Ney smoothing.
+"""Word bigram or trigram model with interpolated modified Kneser-Ney smoothing.
 
-Spark counts the words and word pairs of the training documents.  The counts
+Spark counts the words, word pairs and, for trigrams, word triples of the training documents.  The counts
 are stored as arrays sorted by hash in the shared folder, one pair of files per
 shard, and workers map those files into memory to score texts, so a worker
 holds in memory only what it looks up.
@@ -33,6 +33,7 @@ FREQUENT = 0.001
 
 WORD_FIELDS = {"word": "<u8", "count": "<i8", "follow": "<i8", "backoff": "<f4", "lower": "<f4"}
 PAIR_FIELDS = {"pair": "<u8", "n": "<u4"}
+CONTEXT_FIELDS = {"context": "<u8", "follow": "<u8", "k1": "<u4", "k2": "<u4", "k3": "<u4"}
 
 
 def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -47,6 +48,15 @@ def _shard(before: np.ndarray, word: np.ndarray, frequent: np.ndarray, shards: i
     return (np.where(by_both, _pair(before, word), before) >> np.uint64(11)) % np.uint64(shards)
 
 
+def _common(older: np.ndarray, before: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Whether two words may be a frequent pair, whose triples are spread over all shards."""
+    return np.isin(older, frequent) & np.isin(before, frequent)
+
+
+def _triple_shard(context: np.ndarray, word: np.ndarray, common: np.ndarray, shards: int) -> np.ndarray:
+    return (np.where(common, _pair(context, word), context) >> np.uint64(11)) % np.uint64(shards)
+
+
 def _runs(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.empty(0, np.int64)
 
@@ -66,37 +76,45 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def _count_pairs(frequent: np.ndarray, shards: int):
-    """Pairs of each batch, as one row per shard and first word with arrays of what follows."""
+def _merged(n: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct rows of ``keys`` in order, after the sum of ``n`` for each."""
+    order = np.lexsort(keys[::-1])
+    keys = [k[order] for k in keys]
+    first = np.flatnonzero(np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0)])
+    return np.add.reduceat(n[order].astype(np.int64), first), *(k[first] for k in keys)
+
+
+def _listed(names: list[str], n: np.ndarray, *keys: np.ndarray) -> pa.RecordBatch:
+    """One row per shard and words before, with arrays of what follows; ``keys`` are the shard, these words and the next."""
+    n, *before, after = _merged(n, *keys)
+    rows = np.flatnonzero(np.r_[True, np.any([k[1:] != k[:-1] for k in before], axis=0)])
+    offsets = pa.array(np.r_[rows, len(after)].astype(np.int32))
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (after.view(np.int64), n)]
+    shard, *words = (k[rows] for k in before)
+    return pa.RecordBatch.from_arrays([pa.array(shard.astype(np.int32)), *(pa.array(w.view(np.int64)) for w in words), *lists], names)
+
+
+def _count_runs(order: int, frequent: np.ndarray, shards: int):
+    """Pairs or triples of each batch, as one row per shard and words before with arrays of what follows."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 4096):
-            before, after = [], []
+            older, before, after = [], [], []
             for part in small_batches([batch]):
                 for text in part.column(0).to_pylist():
                     hashes = word_hashes(text, lower=True)
                     before += [np.r_[BEGIN, hashes]]
+                    older += [np.r_[BEGIN, before[-1][:-1]]]
                     after += [np.r_[hashes, END]]
             if not before:
                 continue
-            before, after = np.concatenate(before), np.concatenate(after)
-            shard = _shard(before, after, frequent, shards)
-            order = np.lexsort((after, before, shard))
-            before, after, shard = before[order], after[order], shard[order]
-            first = np.flatnonzero(np.r_[True, (before[1:] != before[:-1]) | (after[1:] != after[:-1])])
-            n = np.diff(np.r_[first, len(before)]).astype(np.int32)
-            before, after, shard = before[first], after[first], shard[first]
-            rows = np.flatnonzero(np.r_[True, (before[1:] != before[:-1]) | (shard[1:] != shard[:-1])])
-            offsets = pa.array(np.r_[rows, len(before)].astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(shard[rows].astype(np.int32)),
-                    pa.array(before[rows].view(np.int64)),
-                    pa.ListArray.from_arrays(offsets, pa.array(after.view(np.int64))),
-                    pa.ListArray.from_arrays(offsets, pa.array(n)),
-                ],
-                ["shard", "before", "after", "n"],
-            )
+            older, before, after = map(np.concatenate, (older, before, after))
+            once = np.ones(len(after), np.int64)
+            if order == 2:
+                yield _listed(["shard", "before", "after", "n"], once, _shard(before, after, frequent, shards), before, after)
+            else:
+                shard = _triple_shard(_pair(older, before), after, _common(older, before, frequent), shards)
+                yield _listed(["shard", "older", "before", "after", "n"], once, shard, older, before, after)
 
     return run
 
@@ -135,6 +153,67 @@ def _mapped(folder: str, name: str, fields: tuple[str, ...]) -> list[np.ndarray]
     return columns
 
 
+def _store_triples(folder: str, frequent: np.ndarray, shards: int):
+    """Add up a shard's triples and store them with their contexts.
+
+    Returns the pairs that end the triples, counted once for each word before them, and
+    the contexts that other shards have too.  Pairs that begin a text have no
+    word before them and keep their full count.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        shard = table["shard"][0].as_py()
+        lists = table["after"].combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        older, before = (np.repeat(table[c].to_numpy().view(np.uint64), sizes) for c in ("older", "before"))
+        after, n = lists.flatten().to_numpy().view(np.uint64), table["n"].combine_chunks().flatten().to_numpy()
+        n, older, before, after = _merged(n, older, before, after)
+        pairs = _listed(["shard", "before", "after", "n"], np.where(before == BEGIN, n, 1), _shard(before, after, frequent, shards), before, after)
+        inner = before != BEGIN
+        n, older, before, after = n[inner], older[inner], before[inner], after[inner]
+        context = _pair(older, before)
+        triples = _pair(context, after)
+        order = np.argsort(triples)
+        _save(folder, f"triples-{shard}", [triples[order], n[order].astype("<u4")])
+        rows = _runs(context)
+        figures = [np.add.reduceat(x.astype(np.int64), rows) if len(rows) else rows for x in (n, n == 1, n == 2, n >= 3)]
+        context, common = context[rows], _common(older[rows], before[rows], frequent)
+        own = np.flatnonzero(~common)
+        own = own[np.argsort(context[own])]
+        _save(folder, f"contexts-{shard}", [x[own].astype(t) for x, t in zip([context, *figures], CONTEXT_FIELDS.values(), strict=True)])
+        shared = pa.table({"context": context[common].view(np.int64), **{f: x[common] for f, x in zip(list(CONTEXT_FIELDS)[1:], figures, strict=True)}})
+        once = pa.table({"sizes": pa.array([[int((n == k).sum()) for k in (1, 2, 3, 4)]], pa.list_(pa.int64()))})
+        names = ["shard", "before", "after", "n", *CONTEXT_FIELDS, "sizes"]
+        return pa.concat_tables([pa.Table.from_batches([pairs]), shared, once], promote_options="default").select(names)
+
+    return run
+
+
+def _store_contexts(folder: str, shards: int):
+    """Store the contexts whose triples are spread, in files numbered after those of the shards."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.set_column(table.column_names.index("context"), "context", pa.array(table["context"].to_numpy().view(np.uint64)))
+        table = table.sort_by("context")
+        _save(folder, f"contexts-{shards + table['shard'][0].as_py()}", [table[c].to_numpy().astype(t) for c, t in CONTEXT_FIELDS.items()])
+        return pa.table({"contexts": pa.array([len(table)], pa.int64())})
+
+    return run
+
+
+def _count_triples(texts: DataFrame, folder: str, frequent: np.ndarray, shards: int) -> tuple[DataFrame, np.ndarray]:
+    """Store the triples of ``texts``; returns the pairs for the shorter model and the discounts of triples."""
+    found = texts.mapInArrow(_count_runs(3, frequent, shards), "shard int, older long, before long, after array<long>, n array<long>")
+    figures = ", ".join(f"{f} long" for f in CONTEXT_FIELDS)
+    schema = f"shard int, before long, after array<long>, n array<long>, {figures}, sizes array<long>"
+    stored = written(found.groupBy("shard").applyInArrow(_store_triples(folder, frequent, shards), schema))
+    shared = stored.where("context is not null").groupBy("context").agg(*(F.sum(f).alias(f) for f in list(CONTEXT_FIELDS)[1:]))
+    shard = F.pmod(F.shiftrightunsigned("context", 11), F.lit(shards)).cast("int").alias("shard")
+    shared.select(shard, "*").groupBy("shard").applyInArrow(_store_contexts(folder, shards), "contexts long").agg(F.sum("contexts")).collect()
+    sizes = stored.agg(*(F.coalesce(F.sum(F.col("sizes")[k]), F.lit(0)) for k in range(4))).first()
+    return stored.where("shard is not null").select("shard", "before", "after", "n"), _discounts(list(sizes))
+
+
 def _store_pairs(folder: str):
     """Add up a shard's pairs, store them, and return what smoothing needs to know about their words."""
 
@@ -186,7 +265,7 @@ def _store_words(folder: str, discount: np.ndarray, lower: np.ndarray, types: in
 
 
 @dataclass(frozen=True)
-class BigramModel:
+class WordModel:
     """Where a fitted model is stored, and its few global figures."""
 
     folder: str
@@ -196,13 +275,22 @@ class BigramModel:
     unseen: float
     tokens: int
     vocabulary: int
+    triple_discount: np.ndarray | None = None
+
 
+def fit_bigrams(docs: DataFrame) -> WordModel:
+    """The model of order 2, see ``fit_words``."""
+    return fit_words(docs, order=2)
 
-def fit_bigrams(docs: DataFrame) -> BigramModel:
+
+def fit_words(docs: DataFrame, order: int = 3) -> WordModel:
     """Count the whole ``text`` of all rows of ``docs`` and store the model in the shared folder.
 
+    A word's probability depends on the ``order - 1`` words before it; ``order`` is 2 or 3.
     A-Z are lower-cased.  A NULL text counts as an empty one, which has just an end.
     """
+    if order not in (2, 3):
+        raise ValueError(f"order must be 2 or 3, not {order}")
     spark = docs.sparkSession
     texts = docs.select(F.col("text").cast("string").alias("text"))
     counts = written(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("count")))
@@ -213,7 +301,10 @@ def fit_bigrams(docs: DataFrame) -> BigramModel:
     folder = f"{checkpoint_dir(spark)}/llm-model-{uuid.uuid4().hex}"
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
 
-    pairs = texts.mapInArrow(_count_pairs(frequent, shards), "shard int, before long, after array<long>, n array<int>")
+    if order == 3:
+        pairs, triple_discount = _count_triples(texts, folder, frequent, shards)
+    else:
+        pairs, triple_discount = texts.mapInArrow(_count_runs(2, frequent, shards), "shard int, before long, after array<long>, n array<long>"), None
     schema = "word long, follow long, k1 long, k2 long, k3 long, met long, sizes array<long>"
     about = written(pairs.groupBy("shard").applyInArrow(_store_pairs(folder), schema))
     sums = [F.coalesce(F.sum(F.col("sizes")[k]), F.lit(0)) for k in range(4)]
@@ -230,7 +321,7 @@ def fit_bigrams(docs: DataFrame) -> BigramModel:
     words.select(shard, "*").groupBy("shard").applyInArrow(
         _store_words(folder, discount, lower, types, unseen), "shard int, words long"
     ).agg(F.sum("words")).collect()
-    return BigramModel(folder, shards, frequent, discount, unseen, int(tokens), int(vocabulary))
+    return WordModel(folder, shards, frequent, discount, unseen, int(tokens), int(vocabulary), triple_discount)
 
 
 def _look_up(folder: str, kind: str, shard: np.ndarray, keys: np.ndarray, fields: dict[str, str]) -> list[np.ndarray]:
@@ -249,7 +340,20 @@ def _look_up(folder: str, kind: str, shard: np.ndarray, keys: np.ndarray, fields
     return found
 
 
-def _score(model: BigramModel):
+def _with_triples(model: WordModel, older: np.ndarray, before: np.ndarray, word: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probabilities given two words before, from those given one; the first word of a text has only its begin before it."""
+    context, common = _pair(older, before), _common(older, before, model.frequent)
+    own = (context >> np.uint64(11)) % np.uint64(model.shards)
+    place = np.where(common, own + np.uint64(model.shards), own)
+    follow, *kinds = _look_up(model.folder, "contexts", place, context, CONTEXT_FIELDS)
+    (n,) = _look_up(model.folder, "triples", _triple_shard(context, word, common, model.shards), _pair(context, word), PAIR_FIELDS)
+    taken = sum(d * k for d, k in zip(model.triple_discount[1:], kinds, strict=True))
+    known = (follow > 0) & (before != BEGIN)
+    longer = (n - model.triple_discount[np.minimum(n, 3)] + taken * shorter) / np.maximum(follow, 1)
+    return np.where(known, longer, shorter)
+
+
+def _score(model: WordModel):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1024):
             tokens = [np.r_[word_hashes(t, lower=True), END] for t in batch.column(1).to_pylist()]
@@ -270,6 +374,10 @@ def _score(model: BigramModel):
             total = follow[at_before]
             own = np.divide(n - model.discount[np.minimum(n, 3)], total, out=np.zeros(len(n)), where=total > 0)
             probability = own + np.where(total > 0, backoff[at_before], 1.0) * shorter
+            if model.triple_discount is not None:
+                older = np.r_[BEGIN, before[:-1]]
+                older[starts] = BEGIN
+                probability = _with_triples(model, older, before, word, probability)
             base = (count[at] + 0.1) / (model.tokens + 0.1 * (model.vocabulary + 1))
             sums = [np.add.reduceat(x, starts) for x in ((count[at] > 0).astype(np.int64), np.log10(base), np.log10(probability))]
             yield pa.RecordBatch.from_arrays(
@@ -280,7 +388,7 @@ def _score(model: BigramModel):
     return run
 
 
-def score_documents(docs: DataFrame, model: BigramModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: WordModel) -> DataFrame:
     """Score each whole text of ``docs(doc_id, text)`` by the model.
 
     Returns ``doc_id, n_tokens, n_known, base_score, score``: the tokens with the end of

@@ -99,7 +99,7 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probabilities of every document; a tenth of the documents is held out of the counts."""
     docs = documents(spark, source_dir)
-    model = language_model.fit_bigrams(docs.where(_part("doc_id", 10) != 0))
+    model = language_model.fit_words(docs.where(_part("doc_id", 10) != 0))
     return language_model.score_documents(docs, model).select(
         "doc_id",
         (_part("doc_id", 10) == 0).alias("held_out"),

@@ -233,6 +233,15 @@ def test_model_probabilities_add_up_and_beat_single_words(spark, no_docs):
     assert language_model.score_documents(no_docs, empty).collect() == []
 
 
+def test_trigrams_use_two_words_of_context(spark, no_docs):
+    # After "b" comes "c" or "a", depending on the word before it.
+    train = spark.createDataFrame([(" ".join("abcb"[(k + i) % 4] for i in range(40 + k % 7)),) for k in range(60)], "text string")
+    new = spark.createDataFrame([(1, "a b c b " * 10), (2, "a"), (3, None), (4, "zz a b zz")], "doc_id long, text string")
+    two, three = ({x.doc_id: x.score for x in language_model.score_documents(new, language_model.fit_words(train, n)).collect()} for n in (2, 3))
+    assert three[1] > two[1] + 4 and all(np.isfinite(x) and x < 0 for x in three.values())
+    assert language_model.score_documents(no_docs, language_model.fit_words(no_docs)).collect() == []
+
+
 def test_code_lengths_are_a_complete_code():
     counts = np.zeros(language.KINDS ** (language.ORDER + 1), np.int64)
     np.add.at(counts, language._contexts("the cat sat on the mat, 12 times" * 3), 1)
