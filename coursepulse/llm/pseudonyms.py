@@ -19,7 +19,7 @@ ROUNDS = 8
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})*\.[A-Za-z]{2,}",
     "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-])",
-    "phone": r"(?<![\w(+.-])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
+    "phone": r"(?<![\w(+.-])(?:(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ ./()-]{0,2}\d){7,14})(?![\w-])",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "ssn": r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
@@ -179,5 +179,5 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     between = F.split(text, pattern, -1)
     found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda v: pseudonym(v, key))
     rebuilt = F.array_join(F.zip_with(between, found, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    replaced = F.when(text.rlike(r"@|\d{2}|[0-9a-f]{32}") & text.rlike(pattern), rebuilt).otherwise(text)
+    replaced = F.when(text.rlike(pattern), rebuilt).otherwise(text)
     return docs.select(*(replaced.alias(c) if c.lower() == "text" else docs[c] for c in docs.columns))

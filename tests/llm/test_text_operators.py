@@ -290,6 +290,16 @@ def test_pseudonyms_keep_format_and_links(spark, no_docs):
     assert pseudonyms.pseudonymize(no_docs, "key").columns == no_docs.columns
 
 
+def test_pseudonyms_cover_short_addresses_and_phones_of_all_countries(spark):
+    # Made up for the test.
+    values = ["8.8.8.8", "+33 6 12 34 56 78", "+49 30 1234567", "+442079460000"]
+    rows = [(k, v) for k, v in enumerate(values)] + [(k + 10, f"In 2024: {v}") for k, v in enumerate(values)]
+    out = {r.doc_id: r.text for r in pseudonyms.pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    for k, v in enumerate(values):
+        assert out[k] != v and out[k + 10] == f"In 2024: {out[k]}"
+        assert k == 0 or re.sub("[0-9]", "0", out[k]) == re.sub("[0-9]", "0", v)
+
+
 def test_enciphering_is_a_permutation(spark):
     every = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("v"))
     assert every.select(pseudonyms.encipher(F.col("v"), "key", pseudonyms.DIGITS)).distinct().count() == 1000
