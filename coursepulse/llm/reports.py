@@ -1,11 +1,12 @@
 """Jobs on the text tables: each takes ``(spark, source_dir)`` and returns a DataFrame.
 
-``source_dir`` holds ``documents.parquet`` and ``embeddings.parquet``.
+``source_dir`` holds ``documents.parquet``, ``embeddings.parquet`` and ``benchmark.parquet``.
 """
 
 from __future__ import annotations
 
 import secrets
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,19 @@ from pyspark.sql import functions as F
 from coursepulse.llm import (
     duplicate_lines,
     exact_search,
+    fill_in_middle,
     fingerprints,
     language,
     language_model,
+    lexical_search,
     near_duplicates,
     packing,
     pieces,
     pseudonyms,
     repeated_passages,
+    sharding,
 )
+from coursepulse.session import checkpoint_dir
 
 PSEUDONYM_KEY = "spark.coursepulse.pseudonym.key"
 
@@ -127,3 +132,38 @@ def pseudonym_key(spark: SparkSession) -> str:
 def pseudonymized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents with personal numbers, dates and addresses replaced by pseudonyms."""
     return pseudonyms.pseudonymize(documents(spark, source_dir), pseudonym_key(spark))
+
+
+def rearranged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, by its checksum, and the text rebuilt from that."""
+    cut = fill_in_middle.rearrange(documents(spark, source_dir), seed=1)
+    return cut.select(
+        "doc_id",
+        F.col("n_chars").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def shuffled_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents written in random order to 16 shards of equal counts, and the place of each."""
+    placed = sharding.write_shards(documents(spark, source_dir), f"{checkpoint_dir(spark)}/llm-shards-{uuid.uuid4().hex}")
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    items = spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet")
+    return lexical_search.search(lexical_search.index_documents(documents(spark, source_dir)), items)
