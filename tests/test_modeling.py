@@ -60,8 +60,8 @@ def test_threshold_search_counts(t):
     got = {(r.signal, r.threshold): (r.bad_flagged, r.good_flagged) for r in out.collect()}
     def count(flag):
         return (sum(1 for f in feats if f.label == 1.0 and flag(f)), sum(1 for f in feats if f.label == 0.0 and flag(f)))
-    assert got[("recency_days_inactive", 7.0)] == count(lambda f: f.days_inactive_capped >= 7)
-    assert got[("recency_days_inactive", 21.0)] == count(lambda f: f.days_inactive_capped >= 21)
+    assert got[("recency_days_inactive", 7.0)] == count(lambda f: f.days_inactive >= 7)
+    assert got[("recency_days_inactive", 21.0)] == count(lambda f: f.days_inactive >= 21)
     assert got[("frequency_ratio_of_baseline", 0.5)] == count(
         lambda f: f.active_days_last_28 == 0 or f.active_days_last_28 < f.baseline_days_per_28 * 0.5
     )
