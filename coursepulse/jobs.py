@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from coursepulse.plans import (
     activity,
     assessment,
+    calendar,
+    campaign,
     engagement,
+    evaluation,
     funnel,
     modeling,
     outcomes,
@@ -316,6 +319,11 @@ def full_refresh_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return loading.full_refresh_load(spark, read_raw(spark, source_dir), _store(spark))
 
 
+def load_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the export's CSV files in ``folder`` (see ``coursepulse.sources.csv`` for their names)."""
+    return loading.load_csv_export(spark, folder, _store(spark))
+
+
 def report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return loading.report_suite(spark, read_raw(spark, source_dir), _store(spark))
 
@@ -399,3 +407,22 @@ def repeat_attempt_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 def material_type_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
     materials = spark.read.parquet(f"{source_dir.rstrip('/')}/vle_material.parquet")
     return activity.material_type_engagement(_tables(spark, source_dir), materials)
+
+
+# --- through the weeks ----------------------------------------------------------
+
+def contact_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
+    return campaign.contact_campaign(_tables(spark, source_dir))
+
+
+def warning_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return campaign.warning_lead_time(_tables(spark, source_dir))
+
+
+def calendar_week_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    starts = spark.read.parquet(f"{source_dir.rstrip('/')}/course_start.parquet")
+    return calendar.calendar_week_report(_tables(spark, source_dir), starts)
+
+
+def outcome_model_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return evaluation.outcome_model_evaluation(_tables(spark, source_dir))

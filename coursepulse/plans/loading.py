@@ -11,12 +11,16 @@ partitioned by course run, so one-run reports prune to one folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coursepulse.functions.exact import count_if
 from coursepulse.operators.checks import require_valid
 from coursepulse.schema import COURSE, TYPED_SCHEMAS, TYPED_TABLES
+from coursepulse.sources.csv import read_raw_csv
 from coursepulse.sources.raw import RawTables
 from coursepulse.sources.staging import Tables, stage_all
 from coursepulse.sources.store import TableStore
@@ -63,6 +67,27 @@ def full_refresh_load(spark: SparkSession, raw: RawTables, store: TableStore) ->
     return spark.createDataFrame([(n, counts[n]) for n in TYPED_TABLES], schema)
 
 
+#: Columns that may well be missing and say nothing about the quality of an export.
+OFTEN_MISSING = {"imd_band"}
+
+
+def load_csv_export(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Replace all six typed tables from the export's CSV files in ``folder``.
+
+    All rules of ``full_refresh_load`` hold.  A line with too few or too many fields fails the job
+    while the tables are checked, so nothing is written and the earlier tables stay.  Returns
+    ``table_name, row_count, missing_values`` of the stored rows; ``imd_band`` doesn't count as missing.
+    """
+    version = store.new_version()
+    load_tables(spark, read_raw_csv(spark, folder), store, TYPED_TABLES, version)
+    parts = []
+    for name in TYPED_TABLES:
+        missing = [count_if(F.col(c).isNull()) for c in TYPED_SCHEMAS[name].fieldNames() if c not in OFTEN_MISSING]
+        rows = store.read(name, TYPED_SCHEMAS[name], version)
+        parts.append(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), sum(missing, F.lit(0)).alias("missing_values")))
+    return reduce(DataFrame.union, parts)
+
+
 def stored_tables(store: TableStore) -> Tables:
     """The current stored versions of the six typed tables."""
     return Tables(**{n: store.read(n, TYPED_SCHEMAS[n]) for n in TYPED_TABLES})

@@ -1,10 +1,14 @@
 """Reading the export in its original CSV form.
 
 Fields bind by position, in the column order of the raw schema; the header
-row is skipped, not used for names.  The reader is strict: a malformed row
-fails the read (FAILFAST), whichever columns a query uses, and doubled quotes inside quoted fields are
-unescaped.  Only an empty field is NULL; the '?' marker stays text and
+row is skipped, not used for names.  The reader is strict: a row with too few or
+too many fields or a malformed number fails the read (FAILFAST), whichever columns a query uses.  Text may
+hold commas, doubled quotes, line breaks and outer blanks, and comes back as it was written.  Only an
+empty field without quotes is NULL; the '?' marker stays text and
 reaches the staging rules unchanged, which decide per column what it means.
+
+As a quoted line break can be anywhere, Spark reads each file in one task.  A large table should
+come as a folder of part files, as ``write_raw_csv`` writes it.
 """
 
 from __future__ import annotations
@@ -38,6 +42,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("nullValue", NO_VALUE)
         .option("columnPruning", False)
         .option("enforceSchema", True)
+        .option("multiLine", True)
         .csv(path)
     )
 
@@ -49,7 +54,7 @@ def read_raw_csv(spark: SparkSession, folder: str, files: dict[str, str] | None
 
 
 def write_raw_csv(raw: RawTables, folder: str, files: dict[str, str] | None = None) -> None:
-    """Write an extract in the CSV layout (one folder per file name), for exchange and tests."""
+    """Write an extract in the CSV layout, as one folder of part files per file name."""
     files = files or CSV_FILES
     for name, df in raw.as_dict().items():
         (
@@ -57,5 +62,8 @@ def write_raw_csv(raw: RawTables, folder: str, files: dict[str, str] | None = No
             .option("header", True)
             .option("escape", '"')
             .option("nullValue", "")
+            .option("emptyValue", '""')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(f"{folder.rstrip('/')}/{files[name]}")
         )
