@@ -101,10 +101,12 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     ``vectors(vec_id, v)`` holds integer components (array of bigint).  Every row but
     the query itself is a candidate.  Returns ``query_id, rank, vec_id, score``, ranks from 1, equal
     scores by smaller vec_id.  Rows without id or with an unusable vector take no
-    part, and only vectors of the same length are compared.  Repeated rows count once.
+    part, and only vectors of the same length are compared.  Of rows that repeat a
+    vec_id, the one with the lowest vector counts.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "v", is_query.alias("asks"), F.size("v").alias("dims"))
-    rows = written(rows.where("vec_id is not null and dims > 0").dropDuplicates(["vec_id"]))
+    rows = rows.where("vec_id is not null and dims > 0").groupBy("vec_id").agg(F.min(F.struct("v", "asks", "dims")).alias("r"))
+    rows = written(rows.select("vec_id", "r.*"))
     widest, total = rows.agg(F.max("dims"), F.count("*")).first()
     chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("v").collect()
     pivots = np.zeros((len(chosen), widest or 1), np.int64)

@@ -15,15 +15,27 @@ DIGITS, HEX, NAMES = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwx
 
 ROUNDS = 8
 
+#: Numbers with a country code, which end by their own grouping: in one piece, after a last group of five or
+#: more digits, after three or four pairs, or after two groups of three or four digits.
+GAP = "[ ./()-]{1,2}"
+ABROAD = "|".join(
+    [
+        r"\+\d{8,15}",
+        rf"\+\d{{1,3}}(?:{GAP}\d{{1,4}}){{0,3}}{GAP}\d{{5,10}}(?:-\d{{1,4}})?",
+        rf"\+\d{{1,3}}(?:{GAP}\d{{1,3}})?(?:{GAP}\d\d){{3,4}}",
+        rf"\+\d{{1,3}}(?:{GAP}\d{{1,4}}){{0,2}}?{GAP}\d{{3,4}}{GAP}\d{{3,4}}(?!{GAP}\d{{3,4}}(?!\d))",
+    ]
+)
+
 #: What is looked for, as Java patterns.  A number is only taken where no digit or letter touches it.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})*\.[A-Za-z]{2,}",
     "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-])",
-    "phone": r"(?<![\w(+.-])(?:(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ ./()-]{0,2}\d){7,14})(?![\w-])",
+    "phone": r"(?<![\w(+.-])(?:(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|" + ABROAD + r")(?![\w-])",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "ssn": r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
-    "secret": r"(?<![\w])(?=[0-9a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,128}(?![\w])",
+    "secret": r"(?<![\w])(?=[0-9a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,}(?![\w])",
 }
 
 #: Dates move within blocks of this many years, from this year on.  Each block has 21 * 487 days.
