@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.llm.shared import written
-from coursepulse.llm.text import list_array, small_batches
+from coursepulse.llm.text import small_batches
 
 #: Terms are runs of ASCII letters and digits and of all other characters from 128 on; only A-Z are lower-cased.
 FOLDED = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
 #: Documents in a block, and in a range that is skipped or scored as one.
-BLOCK_DOCS, RANGE = 4096, 128
+BLOCK_DOCS, RANGE = 2048, 128
 
 #: Lists of a query that hold less than one in ``SHORT`` documents of the block are added up first.
 SHORT = 16
@@ -34,7 +34,10 @@ SHORT = 16
 #: Bytes of query text that are searched for in one pass over the index.
 QUERY_BYTES = 8 << 20
 
-INDEX_SCHEMA = "docs array<long>, sizes array<int>, terms array<string>, starts array<int>, places array<int>, counts array<int>"
+#: A block of the index: its numbers of documents and terms, then packed arrays.  ``starts`` says where each
+#: term's list begins in ``places`` (documents of the block) and ``counts``; ``terms`` are separated by blanks.
+ARRAYS = {"docs": "<i8", "sizes": "<i4", "starts": "<i4", "places": "<u2", "counts": "<u4"}
+INDEX_SCHEMA = "n_docs long, n_terms long, terms binary, " + ", ".join(f"{name} binary" for name in ARRAYS)
 
 
 def terms(text: str | None) -> list[bytes]:
@@ -47,18 +50,18 @@ def _index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch = batch.take(pa.array(np.argsort(batch.column(0).to_numpy(), kind="stable")))
         numbers = defaultdict()
         numbers.default_factory = numbers.__len__
-        found = [np.fromiter(map(numbers.__getitem__, terms(t)), np.int64) for t in batch.column(1).to_pylist()]
+        found = [np.fromiter(map(numbers.__getitem__, terms(t)), np.int32) for t in batch.column(1).to_pylist()]
         sizes = np.array([len(f) for f in found], np.int64)
         kept = np.flatnonzero(sizes)
         if not len(kept):
             continue
         place = np.repeat(np.arange(len(kept)), sizes[kept])
-        lists, counts = np.unique(np.concatenate(found) * len(kept) + place, return_counts=True)
+        lists, counts = np.unique(np.concatenate(found) * np.int64(len(kept)) + place, return_counts=True)
         starts = np.searchsorted(lists, np.arange(len(numbers) + 1) * len(kept))
-        columns = [batch.column(0).to_numpy()[kept], sizes[kept], starts, lists % len(kept), counts]
-        docs, sizes, starts, places, counts = (list_array([c.astype(t)], t) for c, t in zip(columns, [np.int64, *[np.int32] * 4], strict=True))
-        words = pa.array([[w.decode("utf-8", "replace") for w in numbers]], pa.list_(pa.string()))
-        yield pa.RecordBatch.from_arrays([docs, sizes, words, starts, places, counts], ["docs", "sizes", "terms", "starts", "places", "counts"])
+        columns = batch.column(0).to_numpy()[kept], sizes[kept], starts, lists % len(kept), counts
+        packed = [c.astype(t).tobytes() for c, t in zip(columns, ARRAYS.values(), strict=True)]
+        row = len(kept), int(sizes.sum()), b" ".join(numbers), *packed
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["n_docs", "n_terms", "terms", *ARRAYS])
 
 
 def index_documents(docs: DataFrame) -> DataFrame:
@@ -71,20 +74,32 @@ def index_documents(docs: DataFrame) -> DataFrame:
     return written(texts.where("doc_id is not null").mapInArrow(_index, INDEX_SCHEMA))
 
 
+def _documents_with(wanted: set[bytes]):
+    """In how many documents of each block the wanted terms are."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, starts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                sizes = np.diff(np.frombuffer(starts, ARRAYS["starts"]))
+                held = [(t, int(n)) for t, n in zip(words.split(b" "), sizes, strict=True) if t in wanted]
+                found, counts = zip(*held, strict=True) if held else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(counts, pa.int64())], ["term", "df"])
+
+    return run
+
+
 class _Block:
     """One block of the index, with the scores of its terms as queries ask for them."""
 
-    def __init__(self, row: dict, weights: dict[str, int], total: int, length: int):
-        self.docs, self.sizes, self.starts, self.places, self.counts = (
-            row[c].values.to_numpy() for c in ("docs", "sizes", "starts", "places", "counts")
-        )
-        self.row_of = {t: k for k, t in enumerate(row["terms"].as_py()) if t in weights}
+    def __init__(self, row: dict, weights: dict[bytes, int], total: int, length: int):
+        self.docs, sizes, self.starts, self.places, self.counts = (np.frombuffer(row[c], t) for c, t in ARRAYS.items())
+        self.row_of = {t: k for k, t in enumerate(row["terms"].split(b" ")) if t in weights}
         self.weights = weights
         # Python's integers, as the products can outgrow 64 bits.
-        self.m = np.array([50 + 50 * n * total // length for n in self.sizes.tolist()], np.int64)
+        self.m = np.array([50 + 50 * n * total // length for n in sizes.tolist()], np.int64)
         self.lists, self.dense = {}, {}
 
-    def scored(self, term: str) -> tuple[np.ndarray, np.ndarray]:
+    def scored(self, term: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The documents that hold ``term`` and what it adds to their scores."""
         if term not in self.lists:
             k = self.row_of[term]
@@ -100,12 +115,12 @@ class _Block:
         out = out.reshape(-1, RANGE)
         return out, out.max(1)
 
-    def long(self, term: str) -> tuple[np.ndarray, np.ndarray]:
+    def long(self, term: bytes) -> tuple[np.ndarray, np.ndarray]:
         if term not in self.dense:
             self.dense[term] = self.spread(*self.scored(term))
         return self.dense[term]
 
-    def search(self, query: list[str], best: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query: list[bytes], best: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
         """``best``, the scores and documents found so far, with those of this block."""
         held = [t for t in query if t in self.row_of]
         if not held:
@@ -129,13 +144,13 @@ class _Block:
         return scores, docs
 
 
-def _search(queries: list[list[str]], weights: dict[str, int], total: int, length: int, k: int):
+def _search(queries: list[list[bytes]], weights: dict[bytes, int], total: int, length: int, k: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.empty(0, np.int64)
         best = [(none, none)] * len(queries)
         for batch in batches:
             for n in range(batch.num_rows):
-                block = _Block({c: batch.column(c)[n] for c in batch.schema.names}, weights, total, length)
+                block = _Block({c: batch.column(c)[n].as_py() for c in batch.schema.names}, weights, total, length)
                 best = [block.search(q, b, k) for q, b in zip(queries, best, strict=True)]
         numbers = np.repeat(np.arange(len(queries)), [len(s) for s, _ in best])
         scores, docs = (np.concatenate([none, *x]) for x in zip(*best, strict=True))
@@ -144,11 +159,11 @@ def _search(queries: list[list[str]], weights: dict[str, int], total: int, lengt
     return run
 
 
-def _query_blocks(items: DataFrame) -> Iterator[list[tuple[int, list[str]]]]:
+def _query_blocks(items: DataFrame) -> Iterator[list[tuple[int, list[bytes]]]]:
     """The queries as (item_id, distinct terms), in lists of about ``QUERY_BYTES`` at most."""
     block, size = [], 0
     for item_id, text in items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator():
-        found = [t.decode("utf-8", "replace") for t in dict.fromkeys(terms(text))]
+        found = list(dict.fromkeys(terms(text)))
         if found:
             block.append((item_id, found))
             size += sum(map(len, found))
@@ -170,13 +185,13 @@ def search(index: DataFrame, items: DataFrame, k: int = 50) -> DataFrame:
     Each pass over the index takes a bounded block of queries, which the driver reads in turn.
     """
     spark = index.sparkSession
-    total, length = index.agg(F.coalesce(F.sum(F.size("docs")), F.lit(0)), F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n)), F.lit(0))).first()
+    total, length = index.agg(F.sum("n_docs"), F.sum("n_terms")).first()
     results = spark.createDataFrame([], "item_id long, rank int, doc_id long, score long")
     for block in _query_blocks(items) if total else ():
-        wanted = spark.createDataFrame([(t,) for t in {t for _, q in block for t in q}], "term string")
-        held = index.select(F.posexplode("terms").alias("k", "term"), "starts").select("term", (F.expr("starts[k + 1] - starts[k]")).alias("df"))
-        known = held.join(wanted, "term", "left_semi").groupBy("term").agg(F.sum("df").alias("df")).collect()
-        weights = {r["term"]: math.floor(1000 * math.log((2 * total + 2) / (2 * r["df"] + 1))) for r in known}
+        wanted = {t for _, q in block for t in q}
+        held = index.select("terms", "starts").mapInArrow(_documents_with(wanted), "term binary, df long")
+        known = held.groupBy("term").agg(F.sum("df").alias("df")).collect()
+        weights = {bytes(r["term"]): math.floor(1000 * math.log((2 * total + 2) / (2 * r["df"] + 1))) for r in known}
         queries = [[t for t in q if weights.get(t)] for _, q in block]
         found = index.mapInArrow(_search(queries, weights, total, length, k), "query long, doc_id long, score long")
         # The best of many tasks are first narrowed in parts, so that no query's rows meet in one task at once.

@@ -11,7 +11,6 @@ import random
 import re
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,13 +145,14 @@ def test_blocks_and_skipped_ranges_lose_nothing(docs, rows, monkeypatch):
     monkeypatch.setattr(lexical_search, "BLOCK_DOCS", 40)
     monkeypatch.setattr(lexical_search, "RANGE", 4)
     blocks = list(lexical_search._index(docs.select("doc_id", "text").where("doc_id is not null").toArrow().to_batches()))
-    held = [(t, n) for b in blocks for t, n in zip(b["terms"][0].as_py(), np.diff(b["starts"][0].values))]
-    total, length = sum(len(b["docs"][0]) for b in blocks), sum(sum(b["sizes"][0].as_py()) for b in blocks)
+    parts = [b.select(["terms", "starts"]) for b in blocks]
+    total, length = (sum(b[c][0].as_py() for b in blocks) for c in ("n_docs", "n_terms"))
+    query = [b"the", b"river", b"bank", b"rare"]
     df = Counter()
-    for term, n in held:
-        df[term] += int(n)
+    for part in lexical_search._documents_with(set(query))(parts):
+        for term, n in zip(*part.to_pydict().values()):
+            df[term] += n
     weights = {t: math.floor(1000 * math.log((2 * total + 2) / (2 * n + 1))) for t, n in df.items()}
-    query = ["the", "river", "bank", "rare"]
     (found,) = lexical_search._search([query], weights, total, length, 5)(blocks)
-    expected = ranked(rows, [(0, " ".join(query))], 5)
+    expected = ranked(rows, [(0, "the river bank rare")], 5)
     assert len(blocks) > 2 and {(0, d, s) for _, d, s in zip(*found.to_pydict().values())} == {(i, d, s) for i, _, d, s in expected}
