@@ -5,14 +5,15 @@ How much two near lines may differ grows with the shorter one:
 * from 10 characters on by one edit, from 40 on by two,
 * from 12 words on by whole words, about one in ten (``WORD_BANDS``).
 
-Lines that meet in one of these ways are compared in full:
+Equal lines are one from the start.  Different lines that meet in one of these ways are compared in full:
 
 * Short lines one edit apart are equal once the right character is left out of either.
-* Lines within two edits agree in one of three segments, moved by a few places at most.  So every
-  line is filed under its segments, by length, and looks up those of its own substrings that
+* Lines of few words within two edits agree in one of three segments, moved by a few places at most.
+  So each is filed under its segments, by length, and looks up those of its own substrings that
   could match a segment of a line as long or slightly shorter.
-* A line is also filed under runs of its words.  With fewer changed words than runs, one
-  run is whole and has moved by no more words than there are runs before it.
+* Where few words of a long line change, a stretch of unchanged words is left that has a known least
+  length.  Lines are cut at words chosen by content, close enough for every such stretch to
+  hold one with the words that follow it, and filed under these.
 
 Everything runs as built-in expressions.
 """
@@ -28,9 +29,17 @@ from coursepulse.llm.shared import written
 #: Characters from which on a line has near lines at all, and from which on they may differ by ``EDITS`` edits.
 SHORT, LONG, EDITS = 10, 40, 2
 
-#: (first, last, run): lines of this many words are filed under runs of ``run`` words, and may differ in one word less than they have runs.
+#: (first, last, run): lines of this many words may differ in one word less than they have runs of ``run`` words.
 WORD_BANDS = [(12, 23, 6), (24, 39, 8), (40, None, 10)]
 
+#: For each band, how long an unchanged stretch is at least, and how many words a line is filed under at a time.
+#: From ``MANY_WORDS`` on, that covers two edits anywhere too, which leave a third of all words but four.
+STRETCHES = [(6, 3), (7, 3), (10, 4)]
+MANY_WORDS = 24
+
+#: Bits that hold the place of a word in its line.
+PLACE_BITS = 24
+
 
 def _segment(line: Column, size: Column, k: Column, edits: int, shift: Column) -> Column:
     """Key of the substring of ``line`` that could match segment ``k`` of a line of ``size`` characters."""
@@ -55,22 +64,27 @@ def _lookups(edits: int) -> list[tuple[int, int, int]]:
     return found
 
 
-def _keys(lines: DataFrame, places: list[tuple[int, int, int]], edits: int) -> DataFrame:
-    """``bucket, id`` for every line and (length difference, segment, shift).
+def _by_segments(lines: DataFrame) -> DataFrame:
+    """Keys of every (length difference, segment, shift) of a line; those without difference and shift are filed.
 
     The places are rows, as one expression for all of them takes several times as long.
     """
     fields = ("less", "k", "shift")
-    each = F.array(*(F.struct(*(F.lit(v).alias(f) for v, f in zip(place, fields, strict=True))) for place in places))
-    key = _segment(F.col("line"), F.col("size") - F.col("less"), F.col("k"), edits, F.col("shift"))
-    return lines.select("line_id", "line", "size", F.inline(each)).select(key.alias("bucket"), F.col("line_id").alias("id"))
+    each = F.array(*(F.struct(*(F.lit(v).alias(f) for v, f in zip(place, fields, strict=True))) for place in _lookups(EDITS)))
+    key = _segment(F.col("line"), F.col("size") - F.col("less"), F.col("k"), EDITS, F.col("shift"))
+    places = lines.select("line_id", "line", "size", "words", "parity", F.inline(each))
+    return places.select(key.alias("bucket"), F.col("line_id").alias("id"), F.expr("less = 0 and shift = 0").alias("filed"), "words", "parity", F.lit(0).alias("place"))
 
 
 def line_table(docs: DataFrame) -> DataFrame:
-    """Every non-blank line of ``docs(doc_id, text)``: ``row_id, doc_id, position, line, line_id``."""
+    """Every non-blank line of ``docs(doc_id, text)``: ``row_id, doc_id, position, line, line_id``.
+
+    Arrays are exploded as outer ones here and below: for others, Spark adds a filter that computes the array again.
+    """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return (
-        texts.select(F.xxhash64("doc_id", "text").alias("row_id"), "doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+        texts.select(F.xxhash64("doc_id", "text").alias("row_id"), "doc_id", F.split("text", "\n").alias("lines"))
+        .select("row_id", "doc_id", F.posexplode_outer("lines").alias("position", "line"))
         .withColumn("line", F.trim("line"))
         .where("line <> ''")
         .withColumn("line_id", F.xxhash64("line"))
@@ -78,10 +92,10 @@ def line_table(docs: DataFrame) -> DataFrame:
 
 
 def _without_one(lines: DataFrame) -> DataFrame:
-    """``bucket, id`` for every short line as it is and without each of its characters."""
-    short = lines.where(F.col("size").between(SHORT, LONG)).select("line_id", "line", F.explode(F.sequence(F.lit(1), F.col("size") + 1)).alias("at"))
+    """Keys of every short line as it is and without each of its characters."""
+    short = lines.select("line_id", "line", "words", "parity", F.explode(F.sequence(F.lit(1), F.col("size") + 1)).alias("at"))
     rest = F.concat(F.col("line").substr(F.lit(1), F.col("at") - 1), F.expr("substring(line, at + 1)"))
-    return short.select(F.xxhash64(F.lit("short"), rest).alias("bucket"), F.col("line_id").alias("id"))
+    return short.select(F.xxhash64(F.lit("short"), rest).alias("bucket"), F.col("line_id").alias("id"), F.lit(True).alias("filed"), "words", "parity", F.lit(0).alias("place"))
 
 
 def _allowed_words(words: Column) -> Column:
@@ -92,25 +106,59 @@ def _allowed_words(words: Column) -> Column:
     return allowed
 
 
-def _word_runs(lines: DataFrame, lookups: bool) -> DataFrame:
-    """``bucket, id`` for the runs of words that a line is filed under, or for all that it looks up."""
+def _with_lowest(lines: DataFrame, width: int) -> DataFrame:
+    """``lines`` with the lowest of every ``width`` neighbours in the array column ``marks``, by doubling the width.
+
+    Each step is a column of its own, as Spark would otherwise compute the steps before it several times.
+    """
+    reached = 1
+    while reached < width:
+        step = min(reached, width - reached)
+        rest = F.slice("marks", F.lit(step + 1), F.col("words"))
+        lines = lines.withColumn("marks", F.zip_with("marks", rest, lambda a, b: F.least(a, b)))
+        reached += step
+    return lines
+
+
+def _by_words(lines: DataFrame) -> DataFrame:
+    """Keys of the words that begin at the lowest hash of any stretch of neighbours, for every band that a line is near."""
     found = None
-    for first, last, run in WORD_BANDS:
+    low_bits = F.lit((1 << PLACE_BITS) - 1)
+    marks = F.transform("parts", lambda w, place: F.xxhash64(w).bitwiseAND(F.bitwise_not(low_bits)).bitwiseOR(place.cast("long")))
+    for (first, last, run), (stretch, length) in zip(WORD_BANDS, STRETCHES, strict=True):
         # A line with a few more words than the band can still be near one of its lines.
         band = F.col("words") >= first
         if last:
-            band &= F.col("words") <= (last + last // run - 1 if lookups else last)
-        start = F.sequence(F.lit(0), F.col("words") - run, F.lit(1 if lookups else run))
-        placed = lines.where(band).select("line_id", "line", F.explode(start).alias("start"))
-        if lookups:
-            nearest = F.floor((F.col("start") + run // 2) / run)
-            placed = placed.where(F.abs(F.col("start") - nearest * run) <= nearest)
-        words = F.expr(f"substring_index(substring_index(line, ' ', start + {run}), ' ', -{run})")
-        keys = placed.select(F.xxhash64(F.lit("words"), F.lit(run), words).alias("bucket"), F.col("line_id").alias("id"))
+            band &= F.col("words") <= last + last // run - 1
+        lowest = _with_lowest(lines.where(band).select("line_id", "words", "parity", F.split("line", " ").alias("parts")).withColumn("marks", marks), stretch - length + 1)
+        whole = lowest.withColumn("marks", F.array_distinct(F.slice("marks", F.lit(1), F.greatest(F.col("words") - stretch + 1, F.lit(0)))))
+        placed = whole.select("line_id", "words", "parity", "parts", F.explode_outer("marks").alias("mark")).withColumn("place", F.col("mark").bitwiseAND(low_bits).cast("int"))
+        key = F.xxhash64(F.lit(run), F.slice("parts", F.col("place") + 1, F.lit(length)))
+        keys = placed.select(key.alias("bucket"), F.col("line_id").alias("id"), F.lit(True).alias("filed"), "words", "parity", "place")
         found = keys if found is None else found.union(keys)
     return found
 
 
+def _parity(line: Column) -> Column:
+    """64 bits, each telling whether an odd number of the line's words has it; a changed word flips two at most."""
+    one = F.lit(1).cast("long")
+    flipped = F.transform(F.split(line, " "), lambda w: F.call_function("shiftleft", one, F.pmod(F.xxhash64(w), F.lit(64)).cast("int")))
+    return F.aggregate(flipped, F.lit(0).cast("long"), lambda bits, bit: bits.bitwiseXOR(bit))
+
+
+def _fits(a: Column, b: Column) -> Column:
+    """Whether two lines can be near: no near lines fail this, and it spares comparing texts that only share a phrase.
+
+    The numbers of words, and of those before and after the common ones, differ by no more words than may change.  Changed
+    words flip two bits each, and an edit that splits or joins words flips three.
+    """
+    changed = _allowed_words(F.least(a["words"], b["words"]))
+    allowed = F.greatest(changed, F.lit(EDITS))
+    more, later = a["words"] - b["words"], a["place"] - b["place"]
+    near = (F.abs(more) <= allowed) & (F.abs(later) <= allowed) & (F.abs(more - later) <= allowed)
+    return near & (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= F.greatest(changed * 2, F.lit(EDITS * 3)))
+
+
 def _word_codes(line: Column) -> Column:
     """``line`` with one character for each word, so that an edit is a changed word; two words share one by a chance of one in a million."""
     code = F.transform(F.split(line, " "), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(1 << 20)) + (1 << 16)), 8, "0"))
@@ -118,28 +166,28 @@ def _word_codes(line: Column) -> Column:
 
 
 def near_line_groups(lines: DataFrame) -> DataFrame:
-    """Groups of different lines that are near one another: ``line_id, group_id``.
+    """Groups of different lines that are near one another: ``line_id, group_id``, for ``lines(line_id, line)``, where repeats count once.
 
     A line of less than ``SHORT`` characters has no near lines: there, one edit can change all it says.
     """
     words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    sized = lines.select("line_id", "line", F.length("line").alias("size"), words.alias("words")).where(F.col("size") >= SHORT)
-    long_lines, short = sized.where(F.col("size") >= LONG), _without_one(sized)
-    filed = _keys(long_lines, [(0, k, 0) for k in range(EDITS + 1)], EDITS).union(short).union(_word_runs(sized, lookups=False))
-    lookups = _keys(long_lines, _lookups(EDITS), EDITS).union(short).union(_word_runs(sized, lookups=True))
+    long_enough = lines.select("line_id", "line").where(F.length("line") >= SHORT).distinct()
+    sized = written(long_enough.select("line_id", "line", F.length("line").alias("size"), words.alias("words"), _parity(F.col("line")).alias("parity")))
+    few_words = sized.where((F.col("size") >= LONG) & (F.col("words") < MANY_WORDS + EDITS))
+    keys = _by_segments(few_words).union(_without_one(sized.where(F.col("size") <= LONG))).union(_by_words(sized))
 
     def verify(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-        texts = sized.join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
+        texts = sized.join(wanted, "line_id", "left_semi")
         texts = written(texts.select("line_id", "line", "size", "words", F.when(F.col("words") >= WORD_BANDS[0][0], _word_codes(F.col("line"))).alias("codes")))
         edits = F.levenshtein("la", "lb", EDITS)
         few = (edits >= 0) & (edits <= F.when(F.least("sa", "sb") < LONG, 1).otherwise(EDITS))
         allowed = _allowed_words(F.least("wa", "wb"))
-        alike = (allowed > 0) & (F.abs(F.col("wa") - F.col("wb")) <= allowed) & (F.levenshtein("ca", "cb") <= allowed)
+        alike = (allowed > 0) & (F.call_function("levenshtein", F.col("ca"), F.col("cb"), allowed) >= 0)
         both = pairs.join(texts.toDF("a", "la", "sa", "wa", "ca"), "a").join(texts.toDF("b", "lb", "sb", "wb", "cb"), "b")
         return both.where(few | F.coalesce(alike, F.lit(False))).select("a", "b")
 
-    links = link_within_buckets(filed, verify, lookups)
+    links = link_within_buckets(keys, verify, _fits, ["words", "parity", "place"])
     return connected_components(links).select(F.col("id").alias("line_id"), F.col("component").alias("group_id"))
 
 
@@ -185,10 +233,10 @@ def remove_duplicate_lines(docs: DataFrame) -> DataFrame:
 
     This holds for every document, however many of its lines repeat; a whole copy is left with an empty text.
     """
-    cuts = duplicate_lines(docs).where("n_removed > 0")
-    cuts = cuts.select(F.col("row_id").alias("_row"), F.col("removed").alias("_removed"))
+    cuts = duplicate_lines(docs).where("n_removed > 0").select("row_id", "removed")
     key = F.xxhash64(docs["doc_id"].cast("long"), docs["text"].cast("string"))
-    kept = F.filter(F.split(docs["text"], "\n"), lambda line, at: ~F.array_contains("_removed", at))
-    text = F.when(F.col("_removed").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
+    lines = F.split(docs["text"], "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cuts["removed"])
+    text = F.when(cuts["row_id"].isNull(), docs["text"]).otherwise(F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n"))
     columns = [text.alias(c) if c.lower() == "text" else docs[c] for c in docs.columns]
-    return docs.join(cuts, key == cuts["_row"], "left").select(*columns)
+    return docs.join(cuts, key == cuts["row_id"], "left").select(*columns)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.llm.shared import written
@@ -45,45 +45,45 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def link_within_buckets(
-    members: DataFrame, verify: Callable[[DataFrame], DataFrame], probes: DataFrame | None = None
+    members: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    fits: Callable[[Column, Column], Column],
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """All links that matter among items that share a bucket, without listing all pairs.
 
-    ``members(bucket, id)`` holds the candidates and ``verify`` keeps the rows of
-    ``pairs(a, b)`` that are truly linked.  Where items also look into buckets
-    that they are not filed under, ``probes(bucket, id)`` has all their lookups.  First every
-    item is compared with the smallest member of each of its buckets.
+    ``members(bucket, id, filed, *carried)`` has a row for every bucket that an item
+    is filed under or looks into; two items can only be linked in a bucket that one of them is filed under.
+    ``fits(a, b)`` tells from the ids and ``carried`` columns of two items, given as structs,
+    whether they can be linked at all, and ``verify`` keeps the rows of ``pairs(a, b)`` that truly are.
+    First every item is compared with the smallest filed member of each of its buckets.
     Those that this leaves in different groups are then compared with one
     another, so no link between two groups is lost, while a bucket full of
     near copies costs one comparison per copy.
     """
-    heads = members.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last"))
-    if probes is None:
-        heads, probes = heads.where("head <> last"), members
-    met = written(probes.join(heads.drop("last"), "bucket").where("id <> head").distinct())
-    first = written(met.select(F.least("head", "id").alias("a"), F.greatest("head", "id").alias("b")).distinct())
+    dealt = members.select("bucket", F.struct("id", *carried).alias("item"), "filed").repartition("bucket")
+    heads = dealt.groupBy("bucket").agg(
+        F.min(F.when(F.col("filed"), F.col("item"))).alias("head"), F.min("item.id").alias("low"), F.max("item.id").alias("high")
+    )
+    shared = written(dealt.join(heads.where("head is not null and low <> high").drop("low", "high"), "bucket"))
+
+    def pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
+        wanted = rows.where((F.col(f"{a}.id") != F.col(f"{b}.id")) & fits(F.col(a), F.col(b)))
+        return wanted.select(F.least(f"{a}.id", f"{b}.id").alias("a"), F.greatest(f"{a}.id", f"{b}.id").alias("b")).distinct()
+
+    first = written(pairs(shared, "head", "item"))
     links = written(verify(first))
     groups = connected_components(links)
-    placed = (
-        met.select("bucket", F.explode(F.array("id", "head")).alias("id"))
-        .distinct()
-        .join(groups, "id", "left")
-        .select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    )
-    placed = written(placed)
+    grouped = shared.select("bucket", "item", "filed", F.col("item.id").alias("id")).join(groups, "id", "left")
+    grouped = written(grouped.select("bucket", "item", "filed", F.coalesce("component", "id").alias("component")))
     mixed = (
-        placed.groupBy("bucket")
+        grouped.groupBy("bucket")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
         .where("low <> high and n > 2")
         .select("bucket")
     )
-    left = placed.join(mixed, "bucket").select("bucket", F.col("id").alias("a"), F.col("component").alias("ca"))
-    right = placed.select("bucket", F.col("id").alias("b"), F.col("component").alias("cb"))
-    across = (
-        left.join(right, "bucket")
-        .where("a < b and ca <> cb")
-        .select("a", "b")
-        .distinct()
-        .join(first, ["a", "b"], "left_anti")
-    )
-    return links.union(verify(across))
+    left = grouped.where("filed").join(mixed, "bucket").select("bucket", F.col("item").alias("one"), F.col("component").alias("c"))
+    right = grouped.select("bucket", F.col("item").alias("other"), F.col("component").alias("d"), F.col("filed").alias("both"))
+    # Two filed items meet once, in the order of their ids.
+    across = left.join(right, "bucket").where("c <> d and (not both or one.id < other.id)")
+    return links.union(verify(written(pairs(across, "one", "other").join(first, ["a", "b"], "left_anti"))))

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.llm.graph import connected_components, link_within_buckets
@@ -30,7 +30,7 @@ MINHASHES = 2 * HALVES * WIDTH
 MASKS, FACTORS = np.random.default_rng(7).integers(0, 1 << 63, (2, MINHASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 #: Pairs whose minhashes agree in fewer places are dropped before the exact
-#: comparison; at a similarity of 0.75 that is over four standard deviations low.
+#: comparison.  At a similarity of 0.75 that loses one link in 350,000, against one in 1,900 that share no table.
 LEAST_AGREEING = 17
 
 
@@ -94,22 +94,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
         .select("content", F.col("i.doc_id").alias("id"), "i.n_shingles", "i.sketch")
     )
     table = F.explode(F.sequence(F.lit(0), F.lit(HALVES**2 - 1)))
-    members = items.select("id", "sketch", table.alias("t")).select(
+    members = items.select("id", "n_shingles", "sketch", table.alias("t")).select(
         F.xxhash64(
             "t",
             *(F.expr(f"sketch[(t div {HALVES}) * {WIDTH} + {k}]") for k in range(WIDTH)),
             *(F.expr(f"sketch[{HALVES * WIDTH} + (t % {HALVES}) * {WIDTH} + {k}]") for k in range(WIDTH)),
         ).alias("bucket"),
         "id",
+        F.lit(True).alias("filed"),
+        F.col("n_shingles").cast("int").alias("size"),
     )
 
+    def fits(a: Column, b: Column) -> Column:
+        return F.least(a["size"], b["size"]) >= F.lit(threshold) * F.greatest(a["size"], b["size"])
+
     def verify(pairs: DataFrame) -> DataFrame:
         small = items.select("id", "n_shingles", "sketch")
         agreeing = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
         likely = written(
             pairs.join(small.toDF("a", "na", "sa"), "a")
             .join(small.toDF("b", "nb", "sb"), "b")
-            .where(F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb"))
             .where(agreeing >= LEAST_AGREEING)
             .select("a", "b", "na", "nb")
         )
@@ -125,7 +129,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
             .select("a", "b")
         )
 
-    groups = connected_components(link_within_buckets(members, verify))
+    groups = connected_components(link_within_buckets(members, verify, fits, ["size"]))
     placed = items.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return sketches.join(placed, "content", "left").select(
@@ -137,6 +141,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document left of each group of near duplicates, all columns unchanged."""
-    spare = near_duplicate_groups(docs, **options).where("not kept").select(F.col("doc_id").alias("_spare")).distinct()
-    return docs.join(spare, docs["doc_id"].cast("long") == spare["_spare"], "left_anti")
+    """``docs`` with one row left of each group of near duplicates, all columns unchanged.
+
+    The first row of a group stays, in the order in which the table is read.  This goes by rows, not by
+    doc_id, so repeated rows and copies without an id leave one row too.  Texts without words all stay.
+    """
+    # Written down, as every row must keep its place while the groups are found.
+    rows = written(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")))
+    texts = rows.select(F.col("place").alias("doc_id"), F.col("row.text").alias("text"))
+    spare = near_duplicate_groups(texts, **options).where("not kept").select(F.col("doc_id").alias("place"))
+    return rows.join(spare, "place", "left_anti").select("row.*")

@@ -90,7 +90,9 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts, no_docs):
     }
     assert near_duplicates.near_duplicate_groups(no_docs).collect() == []
     left = near_duplicates.drop_near_duplicates(docs)
-    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} - {None} == {i for i in sets if group[i] == i}
+    assert left.columns == docs.columns
+    # The copy without an id goes and so does the repeated row; the row without text stays.
+    assert Counter(r.doc_id for r in left.collect()) == Counter([*(i for i in sets if group[i] == i), None])
 
 
 def test_repeated_passages_match_all_windows(docs, texts, no_docs):
@@ -183,11 +185,12 @@ def test_search_matches_all_products(spark):
     r = np.random.default_rng(3)
     vectors = [(int(i), v.tolist()) for i, v in enumerate(r.integers(-50, 50, (400, 8)))]
     vectors += [(1000 + k, vectors[7][1]) for k in range(9)] + [(2000, None), (None, [1] * 8), (2001, []), (2050, [1, 2])]
+    vectors += [(2100, [9] * 8), (2100, [3] * 8), (2100, [7] * 8)]
     df = spark.createDataFrame(vectors, "vec_id long, v array<long>")
     got = defaultdict(list)
     for x in sorted(exact_search.top_inner_products(df, F.col("vec_id") % 50 == 0).collect()):
         got[x.query_id].append((-x.score, x.vec_id))
-    full = {i: np.array(v) for i, v in vectors if i is not None and v and len(v) == 8}
+    full = {i: np.array(v) for i, v in sorted(vectors[:-3] + [(2100, [3] * 8)], key=str) if i is not None and v and len(v) == 8}
     assert got == {q: sorted((-int(full[q] @ v), i) for i, v in full.items() if i != q)[:5] for q in full if q % 50 == 0}
 
 
@@ -300,6 +303,16 @@ def test_pseudonyms_cover_short_addresses_and_phones_of_all_countries(spark):
         assert k == 0 or re.sub("[0-9]", "0", out[k]) == re.sub("[0-9]", "0", v)
 
 
+def test_phones_keep_their_pseudonym_beside_other_numbers(spark):
+    # Made up for the test.
+    values = ["+49 30 1234567", "+33 6 12 34 56 78", "+44 20 7946 0000", "+61 412 345 678", "+442079460000", "+1 212 555 0199"]
+    rows = [(k, v) for k, v in enumerate(values)] + [(k + 10, f"{v} 10 times") for k, v in enumerate(values)]
+    rows += [(20, "0a" * 100), (21, f"key {'0a' * 100}.")]
+    out = {r.doc_id: r.text for r in pseudonyms.pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    assert all(out[k] != v and out[k + 10] == f"{out[k]} 10 times" for k, v in enumerate(values))
+    assert out[20] != rows[-2][1] and out[21] == f"key {out[20]}."
+
+
 def test_enciphering_is_a_permutation(spark):
     every = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("v"))
     assert every.select(pseudonyms.encipher(F.col("v"), "key", pseudonyms.DIGITS)).distinct().count() == 1000
