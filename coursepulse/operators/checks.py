@@ -172,8 +172,8 @@ def guard_rows(rows: DataFrame, table: str, parents: Mapping[str, DataFrame]) ->
 
     A row that breaks a rule raises an error inside the task, so the write
     that consumes these rows fails and Spark's commit protocol publishes
-    none of its files.  Parents' distinct keys are broadcast behind a size
-    check; the rows themselves are never shuffled.
+    none of its files.  Parents' distinct keys are few, so Spark broadcasts
+    them by its own size threshold and does not shuffle the rows.
     """
     cols = rows.columns
     bad = F.lit(False)
