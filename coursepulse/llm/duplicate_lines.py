@@ -11,9 +11,9 @@ Equal lines are one from the start.  Different lines that meet in one of these w
 * Lines of few words within two edits agree in one of three segments, moved by a few places at most.
   So each is filed under its segments, by length, and looks up those of its own substrings that
   could match a segment of a line as long or slightly shorter.
-* Where few words of a long line change, a stretch of unchanged words is left that has a known least
-  length.  Lines are cut at words chosen by content, close enough for every such stretch to
-  hold one with the words that follow it, and filed under these.
+* A few changed words destroy a known number of a long line's phrases at most.  So two near lines share one of
+  their rarest phrases, if each is filed under one more than that number.  As rare ones
+  go first, lines that only share a common passage don't meet.
 
 Everything runs as built-in expressions.
 """
@@ -32,13 +32,14 @@ SHORT, LONG, EDITS = 10, 40, 2
 #: (first, last, run): lines of this many words may differ in one word less than they have runs of ``run`` words.
 WORD_BANDS = [(12, 23, 6), (24, 39, 8), (40, None, 10)]
 
-#: For each band, how long an unchanged stretch is at least, and how many words a line is filed under at a time.
-#: From ``MANY_WORDS`` on, that covers two edits anywhere too, which leave a third of all words but four.
-STRETCHES = [(6, 3), (7, 3), (10, 4)]
+#: Words in a phrase.  A changed word destroys as many phrases of a line, an edit that splits or joins words one more.
+PHRASE = 3
+
+#: From so many words on, a line has more phrases than ``EDITS`` edits can destroy.
 MANY_WORDS = 24
 
-#: Bits that hold the place of a word in its line.
-PLACE_BITS = 24
+#: Phrases are counted in so many slots by their hashes, and told apart by so many bits.
+SLOTS, HASH_BITS = 1 << 17, 58
 
 
 def _segment(line: Column, size: Column, k: Column, edits: int, shift: Column) -> Column:
@@ -73,7 +74,7 @@ def _by_segments(lines: DataFrame) -> DataFrame:
     each = F.array(*(F.struct(*(F.lit(v).alias(f) for v, f in zip(place, fields, strict=True))) for place in _lookups(EDITS)))
     key = _segment(F.col("line"), F.col("size") - F.col("less"), F.col("k"), EDITS, F.col("shift"))
     places = lines.select("line_id", "line", "size", "words", "parity", F.inline(each))
-    return places.select(key.alias("bucket"), F.col("line_id").alias("id"), F.expr("less = 0 and shift = 0").alias("filed"), "words", "parity", F.lit(0).alias("place"))
+    return places.select(key.alias("bucket"), F.col("line_id").alias("id"), F.expr("less = 0 and shift = 0").alias("filed"), "words", "parity")
 
 
 def line_table(docs: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def _without_one(lines: DataFrame) -> DataFrame:
     """Keys of every short line as it is and without each of its characters."""
     short = lines.select("line_id", "line", "words", "parity", F.explode(F.sequence(F.lit(1), F.col("size") + 1)).alias("at"))
     rest = F.concat(F.col("line").substr(F.lit(1), F.col("at") - 1), F.expr("substring(line, at + 1)"))
-    return short.select(F.xxhash64(F.lit("short"), rest).alias("bucket"), F.col("line_id").alias("id"), F.lit(True).alias("filed"), "words", "parity", F.lit(0).alias("place"))
+    return short.select(F.xxhash64(F.lit("short"), rest).alias("bucket"), F.col("line_id").alias("id"), F.lit(True).alias("filed"), "words", "parity")
 
 
 def _allowed_words(words: Column) -> Column:
@@ -106,37 +107,39 @@ def _allowed_words(words: Column) -> Column:
     return allowed
 
 
-def _with_lowest(lines: DataFrame, width: int) -> DataFrame:
-    """``lines`` with the lowest of every ``width`` neighbours in the array column ``marks``, by doubling the width.
+def _with_phrases(lines: DataFrame) -> DataFrame:
+    """``lines`` of enough words with the hash of every phrase in the array column ``phrases``.
 
     Each step is a column of its own, as Spark would otherwise compute the steps before it several times.
     """
-    reached = 1
-    while reached < width:
-        step = min(reached, width - reached)
-        rest = F.slice("marks", F.lit(step + 1), F.col("words"))
-        lines = lines.withColumn("marks", F.zip_with("marks", rest, lambda a, b: F.least(a, b)))
-        reached += step
-    return lines
+    hashed = lines.where(F.col("words") >= WORD_BANDS[0][0]).withColumn("parts", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
+    starts = F.sequence(F.lit(0), F.size("parts") - PHRASE)
+    return hashed.withColumn("phrases", F.transform(starts, lambda at: F.xxhash64(*(F.get("parts", at + k) for k in range(PHRASE)))))
+
+
+def _slot(phrase: Column) -> Column:
+    return F.pmod(phrase, F.lit(SLOTS)).cast("int")
+
+
+def _commonness(lines: DataFrame) -> DataFrame:
+    """One row with one array: for each of ``SLOTS`` slots of phrase hashes, how much fuller than usual it is, as a power of two."""
+    found = _with_phrases(lines).select(F.explode_outer("phrases").alias("phrase")).select(_slot(F.col("phrase")).alias("slot"))
+    every = lines.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"), F.lit(0).cast("long").alias("n"))
+    counts = written(found.groupBy("slot").agg(F.count("*").alias("n")).union(every).groupBy("slot").agg(F.sum("n").alias("n")))
+    usual = counts.agg((F.sum("n") / SLOTS).alias("usual"))
+    level = F.floor(F.log2(F.col("n") / F.greatest(usual.scalar(), F.lit(1.0)) + 1)).cast("int")
+    table = counts.where("slot is not null").select("slot", level.alias("level")).agg(F.sort_array(F.collect_list(F.struct("slot", "level"))).alias("all"))
+    return written(table.select(F.col("all.level").alias("levels")))
 
 
 def _by_words(lines: DataFrame) -> DataFrame:
-    """Keys of the words that begin at the lowest hash of any stretch of neighbours, for every band that a line is near."""
-    found = None
-    low_bits = F.lit((1 << PLACE_BITS) - 1)
-    marks = F.transform("parts", lambda w, place: F.xxhash64(w).bitwiseAND(F.bitwise_not(low_bits)).bitwiseOR(place.cast("long")))
-    for (first, last, run), (stretch, length) in zip(WORD_BANDS, STRETCHES, strict=True):
-        # A line with a few more words than the band can still be near one of its lines.
-        band = F.col("words") >= first
-        if last:
-            band &= F.col("words") <= last + last // run - 1
-        lowest = _with_lowest(lines.where(band).select("line_id", "words", "parity", F.split("line", " ").alias("parts")).withColumn("marks", marks), stretch - length + 1)
-        whole = lowest.withColumn("marks", F.array_distinct(F.slice("marks", F.lit(1), F.greatest(F.col("words") - stretch + 1, F.lit(0)))))
-        placed = whole.select("line_id", "words", "parity", "parts", F.explode_outer("marks").alias("mark")).withColumn("place", F.col("mark").bitwiseAND(low_bits).cast("int"))
-        key = F.xxhash64(F.lit(run), F.slice("parts", F.col("place") + 1, F.lit(length)))
-        keys = placed.select(key.alias("bucket"), F.col("line_id").alias("id"), F.lit(True).alias("filed"), "words", "parity", "place")
-        found = keys if found is None else found.union(keys)
-    return found
+    """Keys of the rarest phrases of every line of many words, one more than the changes allowed can destroy."""
+    hash_bits = F.lit((1 << HASH_BITS) - 1)
+    ranked = F.transform("phrases", lambda p: F.call_function("shiftleft", F.get("levels", _slot(p)).cast("long"), F.lit(HASH_BITS)).bitwiseOR(p.bitwiseAND(hash_bits)))
+    destroyed = F.greatest(_allowed_words(F.col("words")) * PHRASE, F.when(F.col("words") >= MANY_WORDS, EDITS * (PHRASE + 1)).otherwise(0))
+    marked = _with_phrases(lines).withColumn("levels", _commonness(lines).scalar()).select("line_id", "words", "parity", ranked.alias("ranked"))
+    marked = marked.withColumn("ranked", F.sort_array(F.array_distinct("ranked"))).withColumn("ranked", F.slice("ranked", F.lit(1), destroyed + 1))
+    return marked.select(F.explode_outer("ranked").alias("bucket"), F.col("line_id").alias("id"), F.lit(True).alias("filed"), "words", "parity")
 
 
 def _parity(line: Column) -> Column:
@@ -149,13 +152,10 @@ def _parity(line: Column) -> Column:
 def _fits(a: Column, b: Column) -> Column:
     """Whether two lines can be near: no near lines fail this, and it spares comparing texts that only share a phrase.
 
-    The numbers of words, and of those before and after the common ones, differ by no more words than may change.  Changed
-    words flip two bits each, and an edit that splits or joins words flips three.
+    Changed words flip two bits each, and an edit that splits or joins words flips three.
     """
     changed = _allowed_words(F.least(a["words"], b["words"]))
-    allowed = F.greatest(changed, F.lit(EDITS))
-    more, later = a["words"] - b["words"], a["place"] - b["place"]
-    near = (F.abs(more) <= allowed) & (F.abs(later) <= allowed) & (F.abs(more - later) <= allowed)
+    near = F.abs(a["words"] - b["words"]) <= F.greatest(changed, F.lit(EDITS))
     return near & (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= F.greatest(changed * 2, F.lit(EDITS * 3)))
 
 
@@ -187,7 +187,7 @@ def near_line_groups(lines: DataFrame) -> DataFrame:
         both = pairs.join(texts.toDF("a", "la", "sa", "wa", "ca"), "a").join(texts.toDF("b", "lb", "sb", "wb", "cb"), "b")
         return both.where(few | F.coalesce(alike, F.lit(False))).select("a", "b")
 
-    links = link_within_buckets(keys, verify, _fits, ["words", "parity", "place"])
+    links = link_within_buckets(keys, verify, _fits, ["words", "parity"])
     return connected_components(links).select(F.col("id").alias("line_id"), F.col("component").alias("group_id"))
 
 
