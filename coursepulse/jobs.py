@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from coursepulse.plans import (
     activity,
     assessment,
+    briefing,
     calendar,
     campaign,
     engagement,
     evaluation,
     funnel,
     modeling,
+    monitoring,
     outcomes,
     quality,
     retention,
@@ -328,6 +330,10 @@ def report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return loading.report_suite(spark, read_raw(spark, source_dir), _store(spark))
 
 
+def course_run_briefing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return briefing.course_run_briefing(spark, read_raw(spark, source_dir), _store(spark))
+
+
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.not_null_violations(_tables(spark, source_dir))
 
@@ -426,3 +432,12 @@ def calendar_week_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def outcome_model_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     return evaluation.outcome_model_evaluation(_tables(spark, source_dir))
+
+
+def risk_score_fairness(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_raw(spark, source_dir)
+    return monitoring.risk_score_fairness(stage_all(raw), raw.student_registration, raw.student_info)
+
+
+def risk_signal_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.risk_signal_drift(_tables(spark, source_dir))

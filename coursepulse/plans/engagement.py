@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.daysets import DaySet
-from coursepulse.functions.exact import count_if, percent_r1, ratio_r1
+from coursepulse.functions.exact import count_if, null_if_marker, percent_r1, ratio_r1, strict_int
 from coursepulse.operators.relational import unpivot_columns
 from coursepulse.schema import COURSE, DEMOGRAPHIC_COLUMNS, ENROL
 from coursepulse.sources.staging import Tables, match_registrations
@@ -103,6 +103,7 @@ def registrations_with_demographics(
     )
     return m.select(
         *ENROL, "final_result",
+        *[strict_int(null_if_marker(c)).alias(c) for c in ("date_registration", "date_unregistration")],
         *[F.nullif(F.col(c), F.lit("?")).alias(c) if c == "imd_band" else F.col(c) for c in DEMOGRAPHIC_COLUMNS],
     )
 

@@ -57,9 +57,9 @@ def load_table(spark: SparkSession, raw: RawTables, store: TableStore, name: str
     return store.read(name, TYPED_SCHEMAS[name], version)
 
 
-def full_refresh_load(spark: SparkSession, raw: RawTables, store: TableStore) -> DataFrame:
+def full_refresh_load(spark: SparkSession, raw: RawTables, store: TableStore, version: str | None = None) -> DataFrame:
     """Replace all six typed tables; returns (table_name, row_count) of the rows written."""
-    counts = load_tables(spark, raw, store, TYPED_TABLES)
+    counts = load_tables(spark, raw, store, TYPED_TABLES, version)
     schema = T.StructType([
         T.StructField("table_name", T.StringType(), False),
         T.StructField("row_count", T.LongType(), False),
@@ -88,9 +88,13 @@ def load_csv_export(spark: SparkSession, folder: str, store: TableStore) -> Data
     return reduce(DataFrame.union, parts)
 
 
-def stored_tables(store: TableStore) -> Tables:
-    """The current stored versions of the six typed tables."""
-    return Tables(**{n: store.read(n, TYPED_SCHEMAS[n]) for n in TYPED_TABLES})
+def stored_tables(store: TableStore, version: str | None = None) -> Tables:
+    """The six typed tables of one full refresh, or the newest of each at this moment.
+
+    The tables stay the same for whoever holds them: a refresh that ends later writes new versions.
+    """
+    versions = dict.fromkeys(TYPED_TABLES, version) if version else store.versions()
+    return Tables(**{n: store.read(n, TYPED_SCHEMAS[n], versions.get(n)) for n in TYPED_TABLES})
 
 
 REPORTS = ("early_engagement", "completion_funnel", "cohort_retention", "at_risk_learners", "risk_validation")
@@ -104,8 +108,9 @@ def report_suite(spark: SparkSession, raw: RawTables, store: TableStore) -> Data
     """
     from coursepulse.plans import engagement, funnel, retention, risk
 
-    full_refresh_load(spark, raw, store)
-    t = stored_tables(store)
+    version = store.new_version()
+    full_refresh_load(spark, raw, store, version)
+    t = stored_tables(store, version)
     reports = {
         "early_engagement": engagement.early_engagement(t),
         "completion_funnel": funnel.completion_funnel(t),

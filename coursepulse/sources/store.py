@@ -58,6 +58,12 @@ class TableStore:
         row = log.where(F.col("table_name") == name).orderBy(F.desc("version")).limit(1).collect()
         return (row[0]["version"], row[0]["row_count"]) if row else None
 
+    def versions(self) -> dict[str, str]:
+        """The newest committed version of every table, from one reading of the log."""
+        log = self._log()
+        newest = log.groupBy("table_name").agg(F.max("version").alias("version")).collect() if log is not None else []
+        return {r["table_name"]: r["version"] for r in newest}
+
     @staticmethod
     def new_version() -> str:
         """A version that sorts after all earlier ones and that no other commit has."""
