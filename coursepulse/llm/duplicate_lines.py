@@ -187,7 +187,7 @@ def near_line_groups(lines: DataFrame) -> DataFrame:
         both = pairs.join(texts.toDF("a", "la", "sa", "wa", "ca"), "a").join(texts.toDF("b", "lb", "sb", "wb", "cb"), "b")
         return both.where(few | F.coalesce(alike, F.lit(False))).select("a", "b")
 
-    links = link_within_buckets(keys, verify, _fits, ["words", "parity"])
+    links = link_within_buckets(keys, verify, _fits, ["parity", "words"])
     return connected_components(links).select(F.col("id").alias("line_id"), F.col("component").alias("group_id"))
 
 

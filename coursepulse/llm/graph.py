@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.llm.shared import written
 
+#: The upper 48 bits of a bucket's hash tell buckets apart; zeros in place of the others take no room in a shuffle.
+#: Buckets that fall together cost a few more comparisons and nothing else.
+BUCKET_BITS = -(1 << 16)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable id for every id in ``links(a, b)``: columns ``id, component``.
@@ -52,7 +56,7 @@ def link_within_buckets(
 ) -> DataFrame:
     """All links that matter among items that share a bucket, without listing all pairs.
 
-    ``members(bucket, id, filed, *carried)`` has a row for every bucket that an item
+    ``members(bucket, id, filed, *carried)``, with 64-bit hashes as buckets, has a row for every bucket that an item
     is filed under or looks into; two items can only be linked in a bucket that one of them is filed under.
     ``fits(a, b)`` tells from the ids and ``carried`` columns of two items, given as structs,
     whether they can be linked at all, and ``verify`` keeps the rows of ``pairs(a, b)`` that truly are.
@@ -61,25 +65,37 @@ def link_within_buckets(
     another, so no link between two groups is lost, while a bucket full of
     near copies costs one comparison per copy.
     """
-    dealt = members.select("bucket", F.struct("id", *carried).alias("item"), "filed").repartition("bucket")
-    heads = dealt.groupBy("bucket").agg(
-        F.min(F.when(F.col("filed"), F.col("item"))).alias("head"), F.min("item.id").alias("low"), F.max("item.id").alias("high")
+    every = Window.partitionBy("bucket")
+    ids = members.select(F.col("bucket").bitwiseAND(F.lit(BUCKET_BITS)).alias("bucket"), "id", *carried, "filed").select(
+        "*",
+        F.min(F.when(F.col("filed"), F.col("id"))).over(every).alias("first_id"),
+        F.min("id").over(every).alias("low"),
+        F.max("id").over(every).alias("high"),
+        F.count("*").over(every).alias("n"),
     )
-    shared = written(dealt.join(heads.where("head is not null and low <> high").drop("low", "high"), "bucket"))
+    # Most buckets hold one item and end here, before anything else is computed for them.
+    met = ids.where("first_id is not null and low <> high").select("bucket", F.struct("id", *carried).alias("item"), "filed", "n")
+    met = met.withColumn("head", F.min(F.when(F.col("filed"), F.col("item"))).over(every))
+
+    def possible(a: str, b: str) -> Column:
+        return (F.col(f"{a}.id") != F.col(f"{b}.id")) & fits(F.col(a), F.col(b))
+
+    # Two rows are done with once they are compared; only fuller buckets are needed again.
+    shared = written(met.where((F.col("n") > 2) | possible("head", "item")))
 
     def pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
-        wanted = rows.where((F.col(f"{a}.id") != F.col(f"{b}.id")) & fits(F.col(a), F.col(b)))
+        wanted = rows.where(possible(a, b))
         return wanted.select(F.least(f"{a}.id", f"{b}.id").alias("a"), F.greatest(f"{a}.id", f"{b}.id").alias("b")).distinct()
 
     first = written(pairs(shared, "head", "item"))
     links = written(verify(first))
     groups = connected_components(links)
-    grouped = shared.select("bucket", "item", "filed", F.col("item.id").alias("id")).join(groups, "id", "left")
+    grouped = shared.where("n > 2").select("bucket", "item", "filed", F.col("item.id").alias("id")).join(groups, "id", "left")
     grouped = written(grouped.select("bucket", "item", "filed", F.coalesce("component", "id").alias("component")))
     mixed = (
         grouped.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-        .where("low <> high and n > 2")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low <> high")
         .select("bucket")
     )
     left = grouped.where("filed").join(mixed, "bucket").select("bucket", F.col("item").alias("one"), F.col("component").alias("c"))

@@ -1,15 +1,16 @@
-"""What intermediate tables leave on the disks.  All rows are made up for the tests."""
+"""What intermediate tables leave on the disks, and what is kept of buckets.  All rows are made up for the tests."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 import time
+from itertools import combinations
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from coursepulse.llm import shared
+from coursepulse.llm import graph, shared
 
 
 def _shuffle_files(spark) -> set[str]:
@@ -32,3 +33,26 @@ def test_written_tables_leave_no_shuffle_files(spark, tmp_path):
         time.sleep(0.2)
     assert len(left) <= 1
     assert spark.conf.get(shared.FREE_SHUFFLES) == "false"
+
+
+def test_buckets_of_two_are_not_kept_for_the_second_comparison(spark, monkeypatch):
+    buckets = {1: [1, 2], 2: [3, 4], 3: [5], 4: [6, 7, 8], 5: [1, 9, 9], 6: [8, 2]}
+    rows = [(b << 20, i, True, i % 2) for b, ids in buckets.items() for i in ids]
+    members = spark.createDataFrame(rows, "bucket long, id long, filed boolean, odd int")
+    kept = []
+
+    def written(df):
+        table = shared.written(df)
+        kept.append(table)
+        return table
+
+    monkeypatch.setattr(graph, "written", written)
+    found = graph.link_within_buckets(members, lambda pairs: pairs.where("(a + b) % 3 > 0"), lambda a, b: a["odd"] != b["odd"], ["odd"])
+    want = {p for ids in buckets.values() for p in combinations(sorted(set(ids)), 2) if sum(p) % 2 and sum(p) % 3}
+    got = {tuple(r) for r in found.collect()}
+    assert got <= want
+    groups = {r["id"]: r["component"] for r in graph.connected_components(found).collect()}
+    assert all(groups[a] == groups[b] for a, b in want)
+    # Of the buckets of two, none can be linked but the pair (1, 2) and (3, 4), with one row each.
+    assert kept[0].groupBy("bucket").count().where("count > 1").count() == 2
+    assert kept[0].count() == 8
