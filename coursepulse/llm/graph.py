@@ -13,6 +13,12 @@ from coursepulse.llm.shared import written
 #: Buckets that fall together cost a few more comparisons and nothing else.
 BUCKET_BITS = -(1 << 16)
 
+#: Up to so many items of a bucket are all compared with one another, if need be.
+CROWD = 16
+
+#: A part is rare if at most so many of the items in fuller buckets have it.
+RARE = 64
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable id for every id in ``links(a, b)``: columns ``id, component``.
@@ -48,11 +54,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(roots)
 
 
+def _rare_parts(items: DataFrame) -> DataFrame:
+    """``id, spare, rare`` for ``items(id, parts, spare)``: the parts that at most ``RARE`` items have, as ``n, part``, rarest first."""
+    items = written(items)
+    each = items.select("id", F.explode("parts").alias("part"))
+    counted = each.withColumn("n", F.count("*").over(Window.partitionBy("part"))).where(F.col("n") <= RARE)
+    rare = counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "part"))).alias("rare"))
+    return written(items.select("id", "spare").join(rare, "id", "left").withColumn("rare", F.coalesce("rare", F.array())))
+
+
 def link_within_buckets(
     members: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
     fits: Callable[[Column, Column], Column],
     carried: Sequence[str] = (),
+    parts: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """All links that matter among items that share a bucket, without listing all pairs.
 
@@ -64,6 +80,15 @@ def link_within_buckets(
     Those that this leaves in different groups are then compared with one
     another, so no link between two groups is lost, while a bucket full of
     near copies costs one comparison per copy.
+
+    Many items can be somewhat like a large group and yet be linked with none of it.  ``parts`` spares comparing them with all its
+    members: for ``ids(id)`` it returns ``id, parts, spare``, the distinct parts of each item as 64-bit hashes and how many
+    of them an item linked with it can lack.  In buckets of more than ``CROWD`` items, two items are then only compared if
+
+    * they share a part that is rare among these items, and neither has too many rarer ones, or
+    * neither has more rare parts than the other can lack.
+
+    Each struct that ``fits`` gets has the number of parts that the other item lacks for certain as ``own``.
     """
     every = Window.partitionBy("bucket")
     ids = members.select(F.col("bucket").bitwiseAND(F.lit(BUCKET_BITS)).alias("bucket"), "id", *carried, "filed").select(
@@ -74,7 +99,8 @@ def link_within_buckets(
         F.count("*").over(every).alias("n"),
     )
     # Most buckets hold one item and end here, before anything else is computed for them.
-    met = ids.where("first_id is not null and low <> high").select("bucket", F.struct("id", *carried).alias("item"), "filed", "n")
+    item = F.struct("id", *carried, F.lit(0).alias("own"))
+    met = ids.where("first_id is not null and low <> high").select("bucket", item.alias("item"), "filed", "n")
     met = met.withColumn("head", F.min(F.when(F.col("filed"), F.col("item"))).over(every))
 
     def possible(a: str, b: str) -> Column:
@@ -87,19 +113,41 @@ def link_within_buckets(
         wanted = rows.where(possible(a, b))
         return wanted.select(F.least(f"{a}.id", f"{b}.id").alias("a"), F.greatest(f"{a}.id", f"{b}.id").alias("b")).distinct()
 
-    first = written(pairs(shared, "head", "item"))
-    links = written(verify(first))
-    groups = connected_components(links)
-    grouped = shared.where("n > 2").select("bucket", "item", "filed", F.col("item.id").alias("id")).join(groups, "id", "left")
-    grouped = written(grouped.select("bucket", "item", "filed", F.coalesce("component", "id").alias("component")))
-    mixed = (
-        grouped.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low <> high")
-        .select("bucket")
-    )
-    left = grouped.where("filed").join(mixed, "bucket").select("bucket", F.col("item").alias("one"), F.col("component").alias("c"))
-    right = grouped.select("bucket", F.col("item").alias("other"), F.col("component").alias("d"), F.col("filed").alias("both"))
-    # Two filed items meet once, in the order of their ids.
-    across = left.join(right, "bucket").where("c <> d and (not both or one.id < other.id)")
-    return links.union(verify(written(pairs(across, "one", "other").join(first, ["a", "b"], "left_anti"))))
+    def mixed(rows: DataFrame, links: DataFrame) -> DataFrame:
+        """The rows of buckets that hold several groups, with the group of each item as ``component``."""
+        rows = rows.select("bucket", "item", "filed", "n", F.col("item.id").alias("id")).join(connected_components(links), "id", "left")
+        grouped = rows.select("bucket", "item", "filed", "n", F.coalesce("component", "id").alias("component"))
+        ends = grouped.select("*", F.min("component").over(every).alias("low"), F.max("component").over(every).alias("high"))
+        return written(ends.where("low <> high").drop("low", "high"))
+
+    def across(rows: DataFrame) -> DataFrame:
+        """Pairs of different groups in a bucket; two filed items meet once, in the order of their ids."""
+        one = rows.where("filed").select("bucket", F.col("item").alias("one"), F.col("component").alias("c"))
+        other = rows.select("bucket", F.col("item").alias("other"), F.col("component").alias("d"), F.col("filed").alias("both"))
+        return pairs(one.join(other, "bucket").where("c <> d and (not both or one.id < other.id)"), "one", "other")
+
+    compared = written(pairs(shared, "head", "item"))
+    links = written(verify(compared))
+    left = mixed(shared.where("n > 2"), links)
+    if parts:
+        crowded = left.where(F.col("n") > CROWD)
+        items = crowded.select(F.col("item.id").alias("id"), "item", "component").distinct()
+        rare = _rare_parts(parts(items.select("id")))
+
+        def with_own(own: str) -> Column:
+            return F.col("item").withField("own", F.expr(own).cast("int")).alias("item")
+
+        placed = items.join(rare, "id").select("item", "component", "spare", F.posexplode("rare").alias("place", "part"))
+        index = placed.where("part.n > 1 and place <= spare").select(F.col("part.part").alias("bucket"), with_own("place"), "component", F.lit(True).alias("filed"))
+        few = rare.where("size(rare) <= spare").select("id", F.size("rare").alias("rare"))
+        crowded = crowded.withColumn("id", F.col("item.id")).join(few, "id").select("bucket", with_own("rare"), "filed", "n", "component")
+        # The item with the fewest rare parts is the most like all others.
+        central = F.min(F.when(F.col("filed"), F.struct("item.own", "item", "component"))).over(every)
+        crowded = written(crowded.withColumn("central", central))
+        heads = crowded.where("component <> central.component").select("item", F.col("central.item").alias("head"))
+        more = across(left.where(F.col("n") <= CROWD)).union(across(index)).union(pairs(heads, "head", "item"))
+        more = written(more.distinct().join(compared, ["a", "b"], "left_anti"))
+        links = written(links.union(verify(more)))
+        compared = compared.union(more)
+        left = mixed(crowded, links)
+    return links.union(verify(written(across(left).join(compared, ["a", "b"], "left_anti"))))

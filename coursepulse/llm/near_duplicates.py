@@ -64,7 +64,19 @@ def _sets(size: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = [shingle_set(text, size) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), list_array(sets, np.int64)], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), list_array(sets, np.int64)], ["id", "parts"])
+
+    return run
+
+
+def _common(size: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            pairs = list(zip(batch.column("ta").to_pylist(), batch.column("tb").to_pylist(), strict=True))
+            sets = {text: shingle_set(text, size) for text in {text for pair in pairs for text in pair}}
+            common = [len(np.intersect1d(sets[x], sets[y], assume_unique=True)) for x, y in pairs]
+            columns = [batch.column(c) for c in ("a", "b", "both")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(common, pa.int64())], ["a", "b", "both", "common"])
 
     return run
 
@@ -105,8 +117,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
         F.col("n_shingles").cast("int").alias("size"),
     )
 
+    def alike(common: Column, both: Column) -> Column:
+        """Whether sets with ``common`` shingles in common and ``both`` in all, counted in each, are similar enough."""
+        return common * 100 >= F.lit(100 * threshold) * (both - common)
+
     def fits(a: Column, b: Column) -> Column:
-        return F.least(a["size"], b["size"]) >= F.lit(threshold) * F.greatest(a["size"], b["size"])
+        return alike(F.least(a["size"] - a["own"], b["size"] - b["own"]), a["size"] + b["size"])
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        return texts.join(ids.toDF("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text")
+
+    def parts(ids: DataFrame) -> DataFrame:
+        sets = texts_of(ids).mapInArrow(_sets(shingle_words), "id long, parts array<long>")
+        return sets.withColumn("spare", F.floor(F.size("parts") * (1 - threshold) + 1e-6).cast("int"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         small = items.select("id", "n_shingles", "sketch")
@@ -117,19 +140,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
             .where(agreeing >= LEAST_AGREEING)
             .select("a", "b", "na", "nb")
         )
-        wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        chosen = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        sets = written(chosen.select("doc_id", "text").mapInArrow(_sets(shingle_words), "id long, shingles array<long>"))
-        common = F.size(F.array_intersect("xa", "xb"))
-        return (
-            likely.join(sets.toDF("a", "xa"), "a")
-            .join(sets.toDF("b", "xb"), "b")
-            .select("a", "b", (F.col("na") + F.col("nb")).alias("both"), common.alias("common"))
-            .where(F.col("common") * 100 >= F.lit(100 * threshold) * (F.col("both") - F.col("common")))
-            .select("a", "b")
+        # Texts take less room in a shuffle than their sets of hashes.
+        chosen = written(texts_of(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
+        both = likely.join(chosen.toDF("a", "ta"), "a").join(chosen.toDF("b", "tb"), "b")
+        compared = both.select("a", "b", (F.col("na") + F.col("nb")).alias("both"), "ta", "tb").mapInArrow(
+            _common(shingle_words), "a long, b long, both long, common long"
         )
+        return compared.where(alike(F.col("common"), F.col("both"))).select("a", "b")
 
-    groups = connected_components(link_within_buckets(members, verify, fits, ["size"]))
+    groups = connected_components(link_within_buckets(members, verify, fits, ["size"], parts))
     placed = items.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return sketches.join(placed, "content", "left").select(
