@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.llm.graph import connected_components, link_within_buckets
-from coursepulse.llm.shared import written
+from coursepulse.llm.shared import rows_among, written
 from coursepulse.llm.text import list_array, shingle_set, small_batches
 
 #: Half-keys in each of the two collections, and minhashes in each half-key.
@@ -125,7 +125,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
         return alike(F.least(a["size"] - a["own"], b["size"] - b["own"]), a["size"] + b["size"])
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        return texts.join(ids.toDF("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text")
+        return rows_among(texts, "doc_id", ids).dropDuplicates(["doc_id"]).select("doc_id", "text")
 
     def parts(ids: DataFrame) -> DataFrame:
         sets = texts_of(ids).mapInArrow(_sets(shingle_words), "id long, parts array<long>")
@@ -141,7 +141,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
             .select("a", "b", "na", "nb")
         )
         # Texts take less room in a shuffle than their sets of hashes.
-        chosen = written(texts_of(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
+        chosen = written(texts_of(likely.select(F.explode(F.array("a", "b")))))
         both = likely.join(chosen.toDF("a", "ta"), "a").join(chosen.toDF("b", "tb"), "b")
         compared = both.select("a", "b", (F.col("na") + F.col("nb")).alias("both"), "ta", "tb").mapInArrow(
             _common(shingle_words), "a long, b long, both long, common long"

@@ -56,3 +56,34 @@ def test_buckets_of_two_are_not_kept_for_the_second_comparison(spark, monkeypatc
     # Of the buckets of two, none can be linked but the pair (1, 2) and (3, 4), with one row each.
     assert kept[0].groupBy("bucket").count().where("count > 1").count() == 2
     assert kept[0].count() == 8
+
+
+def _shuffled(spark, table, folder) -> int:
+    """Bytes that writing ``table`` shuffles."""
+    before = _shuffle_files(spark)
+    table.write.parquet(str(folder))
+    return sum(os.path.getsize(f) for f in _shuffle_files(spark) - before)
+
+
+def test_chosen_texts_are_found_without_shuffling_the_others(spark, tmp_path):
+    hashes = F.concat(*(F.sha2(F.concat(F.lit(str(k)), F.col("id").cast("string")), 512) for k in range(8)))
+    texts = spark.range(4000).select("id", hashes.alias("text"))
+    texts = shared.written(texts.union(spark.createDataFrame([(None, "no id")], "id long, text string")))
+    ids = spark.range(0, 5000, 100).union(spark.range(100))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = _shuffled(spark, shared.rows_among(texts, "id", ids), tmp_path / "chosen")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    found = spark.read.parquet(str(tmp_path / "chosen"))
+    assert sorted(r["id"] for r in found.collect()) == [*range(100), *range(100, 4000, 100)]
+    # All texts have 4 MB, the chosen ones 0.14 MB.
+    assert shuffled < 1_000_000
+
+
+def test_rows_that_occur_once_are_not_shuffled(spark, tmp_path):
+    hashes = F.concat(*(F.sha2(F.concat(F.lit(str(k)), F.col("id").cast("string")), 512) for k in range(8)))
+    lines = shared.written(spark.range(4000).union(spark.range(50)).union(spark.range(50)).select("id", hashes.alias("line")))
+    assert _shuffled(spark, shared.each_once(lines, "id"), tmp_path / "once") < 1_000_000
+    assert sorted(r["id"] for r in spark.read.parquet(str(tmp_path / "once")).collect()) == list(range(4000))
