@@ -15,16 +15,18 @@ Equal lines are one from the start.  Different lines that meet in one of these w
   their rarest phrases, if each is filed under one more than that number.  As rare ones
   go first, lines that only share a common passage don't meet.
 
-Everything runs as built-in expressions.
+Keys are computed with numpy (``line_keys``), all else as built-in expressions.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursepulse.llm import line_keys
 from coursepulse.llm.graph import connected_components, link_within_buckets
-from coursepulse.llm.shared import written
+from coursepulse.llm.shared import each_once, rows_among, written
 
 #: Characters from which on a line has near lines at all, and from which on they may differ by ``EDITS`` edits.
 SHORT, LONG, EDITS = 10, 40, 2
@@ -38,18 +40,6 @@ PHRASE = 3
 #: From so many words on, a line has more phrases than ``EDITS`` edits can destroy.
 MANY_WORDS = 24
 
-#: Phrases are counted in so many slots by their hashes, and told apart by so many bits.
-SLOTS, HASH_BITS = 1 << 17, 58
-
-
-def _segment(line: Column, size: Column, k: Column, edits: int, shift: Column) -> Column:
-    """Key of the substring of ``line`` that could match segment ``k`` of a line of ``size`` characters."""
-    short = F.floor(size / (edits + 1)).cast("int")
-    longer = edits + 1 - F.pmod(size, F.lit(edits + 1))  # segments from this one on have one character more
-    start = k * short + F.greatest(k - longer, F.lit(0)) + shift + 1
-    length = short + (k >= longer).cast("int")
-    return F.xxhash64(k, size, line.substr(start.cast("int"), length.cast("int")))
-
 
 def _lookups(edits: int) -> list[tuple[int, int, int]]:
     """(length difference, segment, shift) of the substrings that a line looks up.
@@ -65,16 +55,10 @@ def _lookups(edits: int) -> list[tuple[int, int, int]]:
     return found
 
 
-def _by_segments(lines: DataFrame) -> DataFrame:
-    """Keys of every (length difference, segment, shift) of a line; those without difference and shift are filed.
-
-    The places are rows, as one expression for all of them takes several times as long.
-    """
-    fields = ("less", "k", "shift")
-    each = F.array(*(F.struct(*(F.lit(v).alias(f) for v, f in zip(place, fields, strict=True))) for place in _lookups(EDITS)))
-    key = _segment(F.col("line"), F.col("size") - F.col("less"), F.col("k"), EDITS, F.col("shift"))
-    places = lines.select("line_id", "line", "size", "words", "parity", F.inline(each))
-    return places.select(key.alias("bucket"), F.col("line_id").alias("id"), F.expr("less = 0 and shift = 0").alias("filed"), "words", "parity")
+def _by_characters(lines: DataFrame) -> DataFrame:
+    """Keys of lines that a few edits can make equal."""
+    keys = line_keys.character_keys(LONG, LONG, EDITS, _lookups(EDITS), MANY_WORDS + EDITS)
+    return lines.select("line_id", "line").mapInArrow(keys, line_keys.KEY_COLUMNS)
 
 
 def line_table(docs: DataFrame) -> DataFrame:
@@ -92,11 +76,8 @@ def line_table(docs: DataFrame) -> DataFrame:
     )
 
 
-def _without_one(lines: DataFrame) -> DataFrame:
-    """Keys of every short line as it is and without each of its characters."""
-    short = lines.select("line_id", "line", "words", "parity", F.explode(F.sequence(F.lit(1), F.col("size") + 1)).alias("at"))
-    rest = F.concat(F.col("line").substr(F.lit(1), F.col("at") - 1), F.expr("substring(line, at + 1)"))
-    return short.select(F.xxhash64(F.lit("short"), rest).alias("bucket"), F.col("line_id").alias("id"), F.lit(True).alias("filed"), "words", "parity")
+def _word_count(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
 def _allowed_words(words: Column) -> Column:
@@ -107,56 +88,43 @@ def _allowed_words(words: Column) -> Column:
     return allowed
 
 
-def _with_phrases(lines: DataFrame) -> DataFrame:
-    """``lines`` of enough words with the hash of every phrase in the array column ``phrases``.
-
-    Each step is a column of its own, as Spark would otherwise compute the steps before it several times.
-    """
-    hashed = lines.where(F.col("words") >= WORD_BANDS[0][0]).withColumn("parts", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
-    starts = F.sequence(F.lit(0), F.size("parts") - PHRASE)
-    return hashed.withColumn("phrases", F.transform(starts, lambda at: F.xxhash64(*(F.get("parts", at + k) for k in range(PHRASE)))))
-
-
-def _slot(phrase: Column) -> Column:
-    return F.pmod(phrase, F.lit(SLOTS)).cast("int")
+def _destroyed(words: np.ndarray) -> np.ndarray:
+    """How many phrases of a line of so many words the allowed changes can destroy."""
+    found = np.where(words >= MANY_WORDS, EDITS * (PHRASE + 1), 0)
+    for first, last, run in WORD_BANDS:
+        found = np.where((words >= first) & (words <= (last or words)), np.maximum(found, (words // run - 1) * PHRASE), found)
+    return found
 
 
-def _commonness(lines: DataFrame) -> DataFrame:
-    """One row with one array: for each of ``SLOTS`` slots of phrase hashes, how much fuller than usual it is, as a power of two."""
-    found = _with_phrases(lines).select(F.explode_outer("phrases").alias("phrase")).select(_slot(F.col("phrase")).alias("slot"))
-    every = lines.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"), F.lit(0).cast("long").alias("n"))
-    counts = written(found.groupBy("slot").agg(F.count("*").alias("n")).union(every).groupBy("slot").agg(F.sum("n").alias("n")))
-    usual = counts.agg((F.sum("n") / SLOTS).alias("usual"))
-    level = F.floor(F.log2(F.col("n") / F.greatest(usual.scalar(), F.lit(1.0)) + 1)).cast("int")
-    table = counts.where("slot is not null").select("slot", level.alias("level")).agg(F.sort_array(F.collect_list(F.struct("slot", "level"))).alias("all"))
-    return written(table.select(F.col("all.level").alias("levels")))
+def _commonness(lines: DataFrame) -> np.ndarray:
+    """For each slot of phrase hashes, how much fuller than usual it is, as a power of two."""
+    found = lines.select("line_id", "line").mapInArrow(line_keys.phrase_counts(PHRASE, WORD_BANDS[0][0]), "slot int, n long")
+    counts = np.zeros(line_keys.SLOTS)
+    for slot, n in found.groupBy("slot").agg(F.sum("n")).toPandas().itertuples(index=False):
+        counts[slot] = n
+    return np.log2(counts / max(counts.mean(), 1) + 1).astype(np.uint8)
 
 
 def _by_words(lines: DataFrame) -> DataFrame:
     """Keys of the rarest phrases of every line of many words, one more than the changes allowed can destroy."""
-    hash_bits = F.lit((1 << HASH_BITS) - 1)
-    ranked = F.transform("phrases", lambda p: F.call_function("shiftleft", F.get("levels", _slot(p)).cast("long"), F.lit(HASH_BITS)).bitwiseOR(p.bitwiseAND(hash_bits)))
-    destroyed = F.greatest(_allowed_words(F.col("words")) * PHRASE, F.when(F.col("words") >= MANY_WORDS, EDITS * (PHRASE + 1)).otherwise(0))
-    marked = _with_phrases(lines).withColumn("levels", _commonness(lines).scalar()).select("line_id", "words", "parity", ranked.alias("ranked"))
-    marked = marked.withColumn("ranked", F.sort_array(F.array_distinct("ranked"))).withColumn("ranked", F.slice("ranked", F.lit(1), destroyed + 1))
-    return marked.select(F.explode_outer("ranked").alias("bucket"), F.col("line_id").alias("id"), F.lit(True).alias("filed"), "words", "parity")
-
-
-def _parity(line: Column) -> Column:
-    """64 bits, each telling whether an odd number of the line's words has it; a changed word flips two at most."""
-    one = F.lit(1).cast("long")
-    flipped = F.transform(F.split(line, " "), lambda w: F.call_function("shiftleft", one, F.pmod(F.xxhash64(w), F.lit(64)).cast("int")))
-    return F.aggregate(flipped, F.lit(0).cast("long"), lambda bits, bit: bits.bitwiseXOR(bit))
+    keys = line_keys.phrase_keys(PHRASE, WORD_BANDS[0][0], _commonness(lines), _destroyed)
+    return lines.select("line_id", "line").mapInArrow(keys, line_keys.KEY_COLUMNS)
 
 
 def _fits(a: Column, b: Column) -> Column:
     """Whether two lines can be near: no near lines fail this, and it spares comparing texts that only share a phrase.
 
-    Changed words flip two bits each, and an edit that splits or joins words flips three.
+    Of the bits that tell odd numbers of words, a changed word flips two, and an edit that splits or joins words three.  An edit
+    flips two of those for characters, which lines of few words have.
     """
-    changed = _allowed_words(F.least(a["words"], b["words"]))
-    near = F.abs(a["words"] - b["words"]) <= F.greatest(changed, F.lit(EDITS))
-    return near & (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= F.greatest(changed * 2, F.lit(EDITS * 3)))
+
+    def flipped(*columns: str) -> Column:
+        return sum((F.bit_count(a[c].bitwiseXOR(b[c])) for c in columns), F.lit(0))
+
+    words = F.least(a["words"], b["words"])
+    changed, apart = _allowed_words(words), F.abs(a["words"] - b["words"])
+    edited = (apart <= EDITS) & (flipped(*line_keys.PARITY) <= EDITS * 3) & ((words >= MANY_WORDS) | (flipped("letters") <= EDITS * 2))
+    return edited | ((apart <= changed) & (flipped(*line_keys.PARITY) <= changed * 2))
 
 
 def _word_codes(line: Column) -> Column:
@@ -170,16 +138,17 @@ def near_line_groups(lines: DataFrame) -> DataFrame:
 
     A line of less than ``SHORT`` characters has no near lines: there, one edit can change all it says.
     """
-    words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    long_enough = lines.select("line_id", "line").where(F.length("line") >= SHORT).distinct()
-    sized = written(long_enough.select("line_id", "line", F.length("line").alias("size"), words.alias("words"), _parity(F.col("line")).alias("parity")))
-    few_words = sized.where((F.col("size") >= LONG) & (F.col("words") < MANY_WORDS + EDITS))
-    keys = _by_segments(few_words).union(_without_one(sized.where(F.col("size") <= LONG))).union(_by_words(sized))
+    once = each_once(lines.select("line_id", "line").where(F.length("line") >= SHORT), "line_id")
+    # Numbers in the order of the rows take less room in a shuffle than hashes.
+    numbered = written(once.select(F.monotonically_increasing_id().alias("number"), "line_id", "line"))
+    sized = numbered.select(F.col("number").alias("line_id"), "line")
+    few_words = _word_count(F.col("line")) < MANY_WORDS + EDITS
+    keys = _by_characters(sized.where((F.length("line") <= LONG) | few_words)).union(_by_words(sized))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-        texts = sized.join(wanted, "line_id", "left_semi")
-        texts = written(texts.select("line_id", "line", "size", "words", F.when(F.col("words") >= WORD_BANDS[0][0], _word_codes(F.col("line"))).alias("codes")))
+        texts = rows_among(sized, "line_id", pairs.select(F.explode(F.array("a", "b"))))
+        texts = texts.select("line_id", "line", F.length("line").alias("size"), _word_count(F.col("line")).alias("words"))
+        texts = written(texts.withColumn("codes", F.when(F.col("words") >= WORD_BANDS[0][0], _word_codes(F.col("line")))))
         edits = F.levenshtein("la", "lb", EDITS)
         few = (edits >= 0) & (edits <= F.when(F.least("sa", "sb") < LONG, 1).otherwise(EDITS))
         allowed = _allowed_words(F.least("wa", "wb"))
@@ -187,8 +156,10 @@ def near_line_groups(lines: DataFrame) -> DataFrame:
         both = pairs.join(texts.toDF("a", "la", "sa", "wa", "ca"), "a").join(texts.toDF("b", "lb", "sb", "wb", "cb"), "b")
         return both.where(few | F.coalesce(alike, F.lit(False))).select("a", "b")
 
-    links = link_within_buckets(keys, verify, _fits, ["parity", "words"])
-    return connected_components(links).select(F.col("id").alias("line_id"), F.col("component").alias("group_id"))
+    marks = sized.mapInArrow(line_keys.line_marks(MANY_WORDS + EDITS), ", ".join(f"{c} long" for c in line_keys.MARK_COLUMNS))
+    links = link_within_buckets(keys, verify, _fits, line_keys.MARK_COLUMNS[1:], marks=marks)
+    groups = written(connected_components(links).toDF("number", "group_id"))
+    return numbered.select("number", "line_id").join(groups, "number").select("line_id", "group_id")
 
 
 def duplicate_lines(docs: DataFrame) -> DataFrame:

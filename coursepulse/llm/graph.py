@@ -69,6 +69,7 @@ def link_within_buckets(
     fits: Callable[[Column, Column], Column],
     carried: Sequence[str] = (),
     parts: Callable[[DataFrame], DataFrame] | None = None,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """All links that matter among items that share a bucket, without listing all pairs.
 
@@ -81,6 +82,9 @@ def link_within_buckets(
     another, so no link between two groups is lost, while a bucket full of
     near copies costs one comparison per copy.
 
+    Most items meet no other in most of their buckets.  So if the ``carried`` columns are large, they had better come from
+    ``marks(id, *carried)``, which are only joined to the rest.
+
     Many items can be somewhat like a large group and yet be linked with none of it.  ``parts`` spares comparing them with all its
     members: for ``ids(id)`` it returns ``id, parts, spare``, the distinct parts of each item as 64-bit hashes and how many
     of them an item linked with it can lack.  In buckets of more than ``CROWD`` items, two items are then only compared if
@@ -91,7 +95,7 @@ def link_within_buckets(
     Each struct that ``fits`` gets has the number of parts that the other item lacks for certain as ``own``.
     """
     every = Window.partitionBy("bucket")
-    ids = members.select(F.col("bucket").bitwiseAND(F.lit(BUCKET_BITS)).alias("bucket"), "id", *carried, "filed").select(
+    ids = members.select(F.col("bucket").bitwiseAND(F.lit(BUCKET_BITS)).alias("bucket"), "id", *(carried if marks is None else ()), "filed").select(
         "*",
         F.min(F.when(F.col("filed"), F.col("id"))).over(every).alias("first_id"),
         F.min("id").over(every).alias("low"),
@@ -99,8 +103,10 @@ def link_within_buckets(
         F.count("*").over(every).alias("n"),
     )
     # Most buckets hold one item and end here, before anything else is computed for them.
-    item = F.struct("id", *carried, F.lit(0).alias("own"))
-    met = ids.where("first_id is not null and low <> high").select("bucket", item.alias("item"), "filed", "n")
+    met = ids.where("first_id is not null and low <> high")
+    if marks is not None:
+        met = written(met.select("bucket", "id", "filed", "n")).join(marks, "id")
+    met = met.select("bucket", F.struct("id", *carried, F.lit(0).alias("own")).alias("item"), "filed", "n")
     met = met.withColumn("head", F.min(F.when(F.col("filed"), F.col("item"))).over(every))
 
     def possible(a: str, b: str) -> Column:

@@ -6,7 +6,7 @@ import os
 import random
 from itertools import combinations
 
-from coursepulse.llm import duplicate_lines
+from coursepulse.llm import duplicate_lines, graph, shared
 
 
 def _within(a, b, edits: int) -> bool:
@@ -79,3 +79,22 @@ def test_a_common_passage_does_not_bring_lines_together(spark):
     table = spark.createDataFrame([(n, f"{w} {passage}", len(w) + len(passage) + 1, 35, 0) for n, w in enumerate(own)], "line_id long, line string, size int, words int, parity long")
     crowd = duplicate_lines._by_words(table).groupBy("bucket").count().agg({"count": "max"}).first()[0]
     assert crowd < 10
+
+
+def test_long_lines_that_share_phrases_are_not_compared_in_full(spark, monkeypatch):
+    rng = random.Random(7)
+    phrases = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(3)) for _ in range(400)]
+    lines = [" ".join(rng.sample(phrases, 60)) for _ in range(120)]
+    compared = []
+
+    def written(df):
+        table = shared.written(df)
+        if table.columns == ["a", "b"]:
+            compared.append(table)
+        return table
+
+    monkeypatch.setattr(graph, "written", written)
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    assert duplicate_lines.near_line_groups(table).count() == 0
+    # Nearly all of the 7,140 pairs share one of their rarest phrases.
+    assert sum(t.count() for t in compared) < 100
